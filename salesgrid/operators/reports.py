@@ -533,3 +533,91 @@ def heading_periods(docs: ReportDocs) -> DataFrame:
     texts = docs.pages.select(F.explode(F.transform("h3s", lambda h: h["text"])).alias("text")).distinct()
     year, month = heading_period(F.col("text"))
     return texts.select("text", year.alias("year"), month.alias("month"))
+
+
+# ---------------------------------------------------------------- legacy page readers
+
+SCRIPT_BLOCK = r"Data(\d{4}) = \[([^\]]*)\]"
+MIN_UNITS_DIGITS = 3
+ALIGNED_TABLES = list(range(1, 22, 2))
+
+
+def script_series(parsed: DataFrame) -> DataFrame:
+    """Monthly totals from ``DataYYYY = [...]`` chart blocks in page scripts: month and units alternate by line."""
+    from salesgrid.functions.text import nfkc_digits
+
+    scripts = parsed.select("page_id", F.posexplode(F.transform(
+        F.filter("doc.nodes", lambda n: (n["tag"] == "script") & n["raw"].isNotNull()), lambda n: n["raw"])
+    ).alias("script_idx", "_s"))
+    blocks = scripts.select(
+        "page_id", "script_idx",
+        F.arrays_zip(F.regexp_extract_all("_s", F.lit(SCRIPT_BLOCK), 1).alias("y"),
+                     F.regexp_extract_all("_s", F.lit(SCRIPT_BLOCK), 2).alias("b")).alias("_blocks"),
+    )
+    b = blocks.select("page_id", "script_idx", F.posexplode("_blocks").alias("block_idx", "_b"))
+    runs = F.filter(F.transform(F.split(F.col("_b.b"), "\n"),
+                                lambda line: F.regexp_extract(nfkc_digits(strip(line)), "([0-9]+)", 1)),
+                    lambda r: r != "")
+    b = b.select("page_id", "script_idx", "block_idx", F.col("_b.y").cast("int").alias("year"), runs.alias("_runs"))
+    n_pairs = F.floor(F.size("_runs") / 2).cast("int")
+    pairs = F.when(n_pairs > 0, F.transform(F.sequence(F.lit(0), n_pairs - 1), lambda i: F.struct(
+        i.alias("pair_idx"), F.get("_runs", i * 2).alias("m"), F.get("_runs", i * 2 + 1).alias("u"))))
+    p = b.select("page_id", "script_idx", "block_idx", "year", F.explode(F.coalesce(pairs, F.array())).alias("p"))
+    p = p.filter(F.length("p.u") >= MIN_UNITS_DIGITS)
+    facts = p.select("page_id", "year", F.col("p.m").try_cast("int").alias("month"),
+                     F.col("p.u").try_cast("long").alias("units"), "script_idx", "block_idx",
+                     F.col("p.pair_idx").alias("pair_idx"))
+    return facts.groupBy("page_id", "year", "month").agg(
+        F.max_by("units", F.struct("script_idx", "block_idx", "pair_idx")).alias("units"))
+
+
+def align_tables(parsed: DataFrame) -> DataFrame:
+    """Tables 1, 3, ..., 21 of a page side by side by row position, each padded to its width."""
+    nodes = F.col("doc.nodes")
+    frags = F.col("doc.frags")
+    tables = F.filter(nodes, lambda n: n["tag"] == "table")
+    picked = F.filter(F.transform(tables, lambda t, i: F.struct(i.alias("i"), t.alias("t"))),
+                      lambda x: F.array_contains(F.lit(ALIGNED_TABLES), x["i"]))
+    staged = stage(parsed.select("page_id", F.transform(picked, lambda x: F.transform(
+        table_rows(nodes, frags, x["t"]), lambda r: F.transform(r, lambda c: c["text"]))).alias("_t")))
+    staged = stage(staged.select("page_id", F.transform("_t", lambda t: F.struct(
+        t.alias("rows"), F.coalesce(F.array_max(F.transform(t, lambda r: F.size(r))), F.lit(0)).alias("w"))).alias("_t")))
+    height = F.coalesce(F.array_max(F.transform("_t", lambda t: F.size(t["rows"]))), F.lit(0))
+    out = staged.filter(F.size("_t") > 0).select(
+        "page_id", "_t", F.explode(F.when(height > 0, F.sequence(F.lit(0), height - 1)).otherwise(
+            F.array().cast("array<int>"))).alias("row_idx"))
+
+    def padded(t: Column) -> Column:
+        row = F.coalesce(F.get(t["rows"], F.col("row_idx")), F.array().cast("array<string>"))
+        pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(t["w"] - F.size(row), F.lit(0)))
+        return F.concat(row, pad)
+
+    return out.select("page_id", F.col("row_idx").cast("int").alias("row_idx"),
+                      F.flatten(F.transform("_t", padded)).alias("cells")).dropDuplicates(["page_id", "row_idx"])
+
+
+def header_cells(parsed: DataFrame) -> DataFrame:
+    """Distinct texts of the ``th`` cells of every table."""
+    nodes = F.col("doc.nodes")
+    frags = F.col("doc.frags")
+    ths = F.filter(nodes, lambda n: n["tag"] == "th")
+    return parsed.select(F.explode(F.transform(ths, lambda n: text_of(frags, n))).alias("text")).distinct()
+
+
+class LoadedPages:
+    """Landed report pages read once: ``pages`` numbered in fetch order, ``errors`` the failed fetches."""
+
+    def __init__(self, report_pages: DataFrame):
+        from salesgrid.operators.sequence import global_sequence
+
+        good = report_pages.filter(F.col("html").isNotNull()).dropDuplicates(["page_id"])
+        self.pages = global_sequence(good, ["fetched_at", "page_id"], "fetch_seq").select(
+            *PAGE_COLUMNS, "html", "fetch_seq")
+        self.errors = report_pages.filter(F.col("html").isNull()).select(
+            F.lit("report_page").alias("source"), F.col("page_id").alias("item_id"), F.col("url").alias("item"),
+            F.lit("fetch failed: no page content").alias("message"),
+        ).dropDuplicates(["source", "item_id"])
+
+
+def load_report_pages(report_pages: DataFrame) -> LoadedPages:
+    return LoadedPages(report_pages)

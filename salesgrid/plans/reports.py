@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesgrid.functions.periods import header_period, month_label
 
 from salesgrid.operators import reports as R
 from salesgrid.operators import stores
@@ -59,3 +62,53 @@ def merge_type_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_commentary(spark: SparkSession, root: str) -> DataFrame:
     return stores.merge_commentary(R.commentary_rows(_docs(spark, root)))
+
+
+def script_series(spark: SparkSession, root: str) -> DataFrame:
+    return R.script_series(R.parsed_pages(Landing(spark, root).report_pages))
+
+
+def align_tables(spark: SparkSession, root: str) -> DataFrame:
+    return R.align_tables(R.parsed_pages(Landing(spark, root).report_pages))
+
+
+def header_periods(spark: SparkSession, root: str) -> DataFrame:
+    texts = R.header_cells(R.parsed_pages(Landing(spark, root).report_pages))
+    flat_year, flat_month = header_period(F.col("text"))
+    return texts.select("text", month_label(F.col("text")).alias("month_label"), flat_year.alias("flat_year"),
+                        flat_month.alias("flat_month"))
+
+
+def extraction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run per page: sections, commentaries, make and type facts, with a grand total row."""
+    landing = Landing(spark, root)
+    docs = R.ReportDocs(landing.report_pages)
+    pages = landing.report_pages.filter(F.col("html").isNotNull()).select("page_id", "url").dropDuplicates(["page_id"])
+    flash = docs.pages.filter(F.col("has_flash")).select(
+        "page_id", F.size("secs").cast("long").alias("n_sections"),
+        F.size(F.filter("secs", lambda s: F.size(s["paragraphs"]) > 0)).cast("long").alias("n_comments"),
+    ).dropDuplicates(["page_id"])
+    headless = docs.headless.select("page_id", F.lit(1).cast("long").alias("n_headless"))
+    facts = docs.tables.groupBy("page_id", "section_idx", "table_idx").agg(
+        F.max(F.size(F.coalesce("make_facts", F.array()))).alias("m"),
+        F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"),
+    ).join(docs.pages.filter(F.col("has_flash")).select("page_id").unionByName(
+        docs.headless.select("page_id")).distinct(), "page_id", "left_semi").groupBy("page_id").agg(
+        F.sum("m").cast("long").alias("make_facts"), F.sum("t").cast("long").alias("type_facts"))
+    per_page = pages.join(flash, "page_id", "left").join(headless, "page_id", "left").join(facts, "page_id", "left")
+    per_page = per_page.select(
+        "page_id", "url",
+        (F.coalesce("n_sections", F.lit(0)) + F.coalesce("n_headless", F.lit(0))).cast("long").alias("sections"),
+        F.coalesce("n_comments", F.lit(0)).cast("long").alias("commentaries"),
+        F.coalesce("make_facts", F.lit(0)).cast("long").alias("make_facts"),
+        F.coalesce("type_facts", F.lit(0)).cast("long").alias("type_facts"),
+    )
+    total = per_page.agg(
+        F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("string").alias("url"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("sections", "commentaries", "make_facts", "type_facts")]
+    )
+    return per_page.unionByName(total)
+
+
+def load_report_pages(spark: SparkSession, root: str) -> DataFrame:
+    return R.load_report_pages(Landing(spark, root).report_pages).pages
