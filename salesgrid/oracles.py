@@ -1,5 +1,62 @@
-"""Reference SQL (DuckDB dialect, over the landing tables as views) for queries whose result SQL can state."""
+"""Reference SQL (DuckDB dialect, over the landing tables registered as views) for queries it can state.
+
+Used by the tests to check the Spark jobs; the jobs themselves never run this SQL.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+RUN_LEDGER_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events),
+s AS (SELECT run_id, arg_min(struct_pack(source := source, at := at, msg := error_message), (at, event_id)) AS v
+      FROM ev WHERE event = 'start' GROUP BY run_id),
+f AS (SELECT run_id, arg_max(struct_pack(source := source, at := at, status := status, cnt := records_count,
+                                         msg := error_message, h := content_hash), (at, event_id)) AS v
+      FROM ev WHERE event = 'finish' GROUP BY run_id),
+ids AS (SELECT DISTINCT run_id FROM ev)
+SELECT ids.run_id,
+       coalesce(s.v.source, f.v.source) AS source,
+       s.v.at AS started_at,
+       f.v.at AS completed_at,
+       coalesce(f.v.status, 'running') AS status,
+       f.v.cnt AS records_count,
+       f.v.msg AS error_message,
+       CASE WHEN f.v.h <> '' THEN f.v.h END AS content_hash,
+       CASE WHEN starts_with(s.v.msg, 'config:') THEN substr(s.v.msg, 8) END AS config_hash
+FROM ids LEFT JOIN s USING (run_id) LEFT JOIN f USING (run_id)
+"""
+
+LAST_CONTENT_HASH_SQL = f"""
+WITH ledger AS ({RUN_LEDGER_SQL})
+SELECT source, arg_max(run_id, (completed_at, run_id)) AS run_id,
+       arg_max(content_hash, (completed_at, run_id)) AS content_hash
+FROM ledger WHERE status = 'completed' AND content_hash IS NOT NULL GROUP BY source
+"""
+
+RECENT_RUNS_SQL = f"""
+WITH ledger AS ({RUN_LEDGER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC NULLS LAST, run_id DESC) AS INTEGER) AS rank,
+       run_id, source, started_at, completed_at, status, records_count
+FROM ledger ORDER BY started_at DESC NULLS LAST, run_id DESC LIMIT 10
+"""
+
+DOCUMENT_TEXT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM pdf_page_texts)
+SELECT filename, extracted_at,
+       coalesce(string_agg(CASE WHEN coalesce(text, '') <> '' THEN text END, chr(10) || chr(10)
+                           ORDER BY page_no), '') AS text,
+       list(coalesce(text, '') ORDER BY page_no) AS pages,
+       CAST(count(*) AS INTEGER) AS page_count
+FROM p GROUP BY filename, extracted_at
+"""
+
+SPLIT_ERRORS_IMAGE_SQL = """
+SELECT DISTINCT 'image_response' AS source, response_id AS item_id, image_url AS item, error AS message
+FROM image_responses WHERE error IS NOT NULL
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "run_ledger": RUN_LEDGER_SQL,
+    "last_content_hash": LAST_CONTENT_HASH_SQL,
+    "recent_runs": RECENT_RUNS_SQL,
+    "document_text": DOCUMENT_TEXT_SQL,
+}
