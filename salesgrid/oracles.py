@@ -7,16 +7,16 @@ from __future__ import annotations
 
 RUN_LEDGER_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_events),
-s AS (SELECT run_id, arg_min(struct_pack(source := source, at := at, msg := error_message), (at, event_id)) AS v
+s AS (SELECT run_id, arg_min(struct_pack(source := source, t := "at", msg := error_message), ("at", event_id)) AS v
       FROM ev WHERE event = 'start' GROUP BY run_id),
-f AS (SELECT run_id, arg_max(struct_pack(source := source, at := at, status := status, cnt := records_count,
-                                         msg := error_message, h := content_hash), (at, event_id)) AS v
+f AS (SELECT run_id, arg_max(struct_pack(source := source, t := "at", status := status, cnt := records_count,
+                                         msg := error_message, h := content_hash), ("at", event_id)) AS v
       FROM ev WHERE event = 'finish' GROUP BY run_id),
 ids AS (SELECT DISTINCT run_id FROM ev)
 SELECT ids.run_id,
        coalesce(s.v.source, f.v.source) AS source,
-       s.v.at AS started_at,
-       f.v.at AS completed_at,
+       s.v.t AS started_at,
+       f.v.t AS completed_at,
        coalesce(f.v.status, 'running') AS status,
        f.v.cnt AS records_count,
        f.v.msg AS error_message,
