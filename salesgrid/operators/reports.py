@@ -15,6 +15,8 @@ Page level columns built here (see ``report_structure``):
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -387,8 +389,20 @@ class ReportDocs:
     """
 
     def __init__(self, report_pages: DataFrame):
-        self.pages = _section_frame(parsed_pages(report_pages))
-        self.tables = report_tables(self.pages)
+        from salesgrid.session import cut_lineage
+
+        # The parsed pages feed every output; they are written once to the checkpoint
+        # folder so the Python pass over HTML never runs twice.
+        self.pages = cut_lineage(_section_frame(parsed_pages(report_pages)))
+
+    @cached_property
+    def tables(self) -> DataFrame:
+        from salesgrid.session import cut_lineage
+
+        return cut_lineage(report_tables(self.pages))
+
+    @cached_property
+    def headless(self) -> DataFrame:
         first = (
             self.tables.filter(F.col("headless"))
             .select("page_id", F.explode("make_facts").alias("f"), "table_idx")
@@ -414,7 +428,7 @@ class ReportDocs:
             )
             .filter((F.col("make_facts") + F.col("type_facts")) > 0)
         )
-        self.headless = counts.join(first, "page_id", "left").select(
+        return counts.join(first, "page_id", "left").select(
             "page_id",
             F.coalesce("year", F.lit(0)).alias("year"),
             F.coalesce("month", F.lit(0)).alias("month"),

@@ -15,6 +15,7 @@ from salesgrid.operators import articles as A
 from salesgrid.operators import regions as G
 from salesgrid.operators.merge import keep_latest, upsert
 from salesgrid.operators.responses import response_grids as parse_response_grids
+from salesgrid.session import cut_lineage
 from salesgrid.sources.landing import Landing
 
 ARTICLE_COLUMNS = [
@@ -39,7 +40,8 @@ class ArticleWork:
 
     @cached_property
     def docs(self) -> DataFrame:
-        return A.article_docs(self.landing.article_pages)
+        """Parsed article pages, written once to the checkpoint folder: every article output starts here."""
+        return cut_lineage(A.article_docs(self.landing.article_pages))
 
     @cached_property
     def meta(self) -> DataFrame:

@@ -92,9 +92,9 @@ def _make_sales(spark: SparkSession, root: str) -> DataFrame:
     return stores.merge_make_sales(R.make_facts_rows(R.ReportDocs(Landing(spark, root).report_pages)))
 
 
-def _region_sales(spark: SparkSession, root: str) -> DataFrame:
+def _region_sales(spark: SparkSession, root: str, work: ArticleWork | None = None) -> DataFrame:
     from salesgrid.operators.regions import merge_region_sales
-    return merge_region_sales(ArticleWork(spark, root).region_facts)
+    return merge_region_sales((work or ArticleWork(spark, root)).region_facts)
 
 
 def check_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +124,8 @@ def _quality(spark: SparkSession, root: str, make_sales: DataFrame, region_sales
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return _quality(spark, root, _make_sales(spark, root), _region_sales(spark, root),
-                    ArticleWork(spark, root).stored_articles)
+    work = ArticleWork(spark, root)
+    return _quality(spark, root, _make_sales(spark, root), _region_sales(spark, root, work), work.stored_articles)
 
 
 def period_coverage(spark: SparkSession, root: str) -> DataFrame:
