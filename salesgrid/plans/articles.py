@@ -27,8 +27,9 @@ ARTICLE_COLUMNS = [
 class ArticleWork:
     """Shared article-side frames for one folder of landing tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, article_pages: DataFrame | None = None):
         self.landing = Landing(spark, root)
+        self.article_pages = self.landing.article_pages if article_pages is None else article_pages
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -41,7 +42,7 @@ class ArticleWork:
     @cached_property
     def docs(self) -> DataFrame:
         """Parsed article pages, written once to the checkpoint folder: every article output starts here."""
-        return cut_lineage(A.article_docs(self.landing.article_pages))
+        return cut_lineage(A.article_docs(self.article_pages))
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -95,7 +96,7 @@ class ArticleWork:
     def stored_articles(self) -> DataFrame:
         """Sales listings fetched at least once, with images or tables in their latest fetch."""
         sales = self.listings.filter(A.is_sales_title(F.col("title"))).select("url")
-        fetched = self.landing.article_pages.filter(F.col("html").isNotNull()).join(sales, "url", "left_semi")
+        fetched = self.article_pages.filter(F.col("html").isNotNull()).join(sales, "url", "left_semi")
         latest = fetched.groupBy("url").agg(
             F.max_by("article_page_id", F.struct("fetched_at", "article_page_id")).alias("article_page_id"))
         with_content = self.images.select("article_page_id").unionByName(
@@ -269,3 +270,29 @@ def rebuild_region_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
     return ArticleWork(spark, root).stored_articles.select(*ARTICLE_COLUMNS)
+
+
+def stream_article_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored articles after reading article pages as a stream (state kept under the checkpoint folder)."""
+    import uuid
+
+    from salesgrid.session import shared_dir
+    from salesgrid.streaming.articles import stream_article_pages as run_stream
+
+    work = run_stream(spark, root, shared_dir(spark, f"article-stream-{uuid.uuid4().hex}"))
+    return work.stored_articles.select(*ARTICLE_COLUMNS)
+
+
+def image_model_extraction(spark: SparkSession, root: str, extractor=None, out_dir: str | None = None) -> DataFrame:
+    """One model answer (or error) per content image of the fetched articles, written before it is returned."""
+    import os
+    import uuid
+
+    from salesgrid.operators.images import ask_model, image_requests, no_model
+    from salesgrid.session import shared_dir
+
+    w = ArticleWork(spark, root)
+    answers = ask_model(image_requests(w.images, w.landing.binary_files), extractor or no_model)
+    target = os.path.join(out_dir or shared_dir(spark, f"image-answers-{uuid.uuid4().hex}"), "answers")
+    answers.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -44,9 +44,11 @@ class ReportIngest:
     a comparison with the preceding event, with no sequential loop.
     """
 
-    def __init__(self, spark: SparkSession, root: str, skip_unchanged: bool = True):
+    def __init__(self, spark: SparkSession, root: str, skip_unchanged: bool = True,
+                 report_pages: DataFrame | None = None):
         landing = Landing(spark, root)
-        pages = landing.report_pages.filter(F.col("html").isNotNull())
+        source = landing.report_pages if report_pages is None else report_pages
+        pages = source.filter(F.col("html").isNotNull())
         fingerprints = Ru.batch_fingerprint(pages)
         starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
         runs = starts.join(fingerprints, "run_id")
@@ -64,7 +66,7 @@ class ReportIngest:
         else:
             runs = runs.withColumn("skipped", F.lit(False))
         self.runs = runs
-        loaded = landing.report_pages.join(runs.filter(~F.col("skipped")).select("run_id"), "run_id", "left_semi")
+        loaded = source.join(runs.filter(~F.col("skipped")).select("run_id"), "run_id", "left_semi")
         self.docs = R.ReportDocs(loaded)
         self.make_sales = stores.merge_make_sales(R.make_facts_rows(self.docs))
         self.type_sales = stores.merge_type_sales(R.type_facts_rows(self.docs))
@@ -296,3 +298,11 @@ def export_csv(spark: SparkSession, root: str, out_dir: str | None = None, stamp
 
 def export_json(spark: SparkSession, root: str, out_dir: str | None = None, stamp: str | None = None) -> DataFrame:
     return _write_exports(spark, root, "json", out_dir, stamp)
+
+
+def stream_report_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored make sales after reading report pages as a stream (state kept under the checkpoint folder)."""
+    from salesgrid.streaming.reports import stream_report_pages as run_stream
+
+    state = shared_dir(spark, f"report-stream-{uuid.uuid4().hex}")
+    return run_stream(spark, root, state).select(*stores.MAKE_SALES_COLUMNS)
