@@ -23,7 +23,8 @@ and declarations are dropped.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,60 +62,69 @@ _ARROW_NODE = pa.struct([
 _ARROW_DOC = pa.struct([("nodes", pa.list_(_ARROW_NODE)), ("frags", pa.list_(pa.string()))])
 
 
-class _Flattener(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)"                                          # comment
+    r"|<[!?][^>]*>?"                                             # declaration, doctype, processing instruction
+    r"|</([A-Za-z][^\t\n\r\f />\x00]*)[^>]*>?"                    # end tag
+    r"|<([A-Za-z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag with attributes
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=+\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TEXT_ELEMENTS}
+
+
+def _attributes(text: str) -> list[tuple[str, str]]:
+    found: dict[str, str] = {}
+    for m in _ATTR.finditer(text):
+        value = m.group(2)
+        if value is None:
+            value = ""
+        elif value[:1] in ("'", '"'):
+            value = value[1:-1]
+        found[m.group(1).lower()] = unescape(value)
+    return list(found.items())
+
+
+class _Tree:
+    """Builds the node and fragment arrays from a token stream."""
+
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes: list[dict] = []
         self.frags: list[str] = []
         self.open: list[int] = []
 
-    def _add(self, tag: str, attrs) -> int:
+    def start(self, tag: str, attrs: list[tuple[str, str]], closed: bool) -> int:
         idx = len(self.nodes)
-        amap: dict[str, str] = {}
-        for key, value in attrs:
-            amap[key] = "" if value is None else value
         self.nodes.append({
             "idx": idx, "tag": tag, "parent": self.open[-1] if self.open else -1,
-            "end": idx, "fs": len(self.frags), "fe": len(self.frags),
-            "attrs": list(amap.items()), "raw": None,
+            "end": idx, "fs": len(self.frags), "fe": len(self.frags), "attrs": attrs, "raw": None,
         })
+        if closed or tag in VOID_ELEMENTS:
+            self.close(idx)
+        else:
+            self.open.append(idx)
         return idx
 
-    def _close(self, idx: int) -> None:
+    def close(self, idx: int) -> None:
         node = self.nodes[idx]
         node["end"] = len(self.nodes) - 1
         node["fe"] = len(self.frags)
 
-    def handle_starttag(self, tag, attrs):
-        idx = self._add(tag, attrs)
-        if tag in VOID_ELEMENTS:
-            self._close(idx)
-        else:
-            self.open.append(idx)
-
-    def handle_startendtag(self, tag, attrs):
-        self._close(self._add(tag, attrs))
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         for pos in range(len(self.open) - 1, -1, -1):
             if self.nodes[self.open[pos]]["tag"] == tag:
                 while len(self.open) > pos:
-                    self._close(self.open.pop())
+                    self.close(self.open.pop())
                 return
 
-    def handle_data(self, data):
-        if self.open and self.nodes[self.open[-1]]["tag"] in RAW_TEXT_ELEMENTS:
-            node = self.nodes[self.open[-1]]
-            node["raw"] = (node["raw"] or "") + data
-            return
-        text = data.strip()
-        if text:
-            self.frags.append(text)
+    def text(self, data: str) -> None:
+        stripped = unescape(data).strip() if "&" in data else data.strip()
+        if stripped:
+            self.frags.append(stripped)
 
     def finish(self) -> dict:
-        self.close()
         while self.open:
-            self._close(self.open.pop())
+            self.close(self.open.pop())
         return {"nodes": self.nodes, "frags": self.frags}
 
 
@@ -122,9 +132,33 @@ def flatten_html(html: str | None) -> dict | None:
     """Flatten one page; ``None`` stays ``None``."""
     if html is None:
         return None
-    parser = _Flattener()
-    parser.feed(html)
-    return parser.finish()
+    tree = _Tree()
+    pos = 0
+    size = len(html)
+    search = _TOKEN.search
+    while pos < size:
+        m = search(html, pos)
+        if m is None:
+            tree.text(html[pos:])
+            break
+        if m.start() > pos:
+            tree.text(html[pos:m.start()])
+        pos = m.end()
+        end_name, start_name = m.group(1), m.group(2)
+        if end_name is not None:
+            tree.end(end_name.lower())
+        elif start_name is not None:
+            tag = start_name.lower()
+            rest = m.group(3)
+            closed = rest.rstrip().endswith("/")
+            idx = tree.start(tag, _attributes(rest) if rest.strip() else [], closed)
+            if tag in RAW_TEXT_ELEMENTS and not closed:
+                stop = _RAW_END[tag].search(html, pos)
+                raw_end = stop.start() if stop else size
+                tree.nodes[idx]["raw"] = html[pos:raw_end]
+                pos = stop.end() if stop else size
+                tree.close(tree.open.pop())
+    return tree.finish()
 
 
 def _flatten_batches(html_column: str):

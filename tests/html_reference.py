@@ -1,0 +1,79 @@
+"""A page flattener built on the standard library's html.parser, used to check the fast one."""
+
+from html.parser import HTMLParser
+
+from salesgrid.functions.html import RAW_TEXT_ELEMENTS, VOID_ELEMENTS
+
+
+class ReferenceFlattener(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.nodes: list[dict] = []
+        self.frags: list[str] = []
+        self.open: list[int] = []
+
+    def _add(self, tag: str, attrs) -> int:
+        idx = len(self.nodes)
+        amap: dict[str, str] = {}
+        for key, value in attrs:
+            amap[key] = "" if value is None else value
+        self.nodes.append({
+            "idx": idx, "tag": tag, "parent": self.open[-1] if self.open else -1,
+            "end": idx, "fs": len(self.frags), "fe": len(self.frags),
+            "attrs": list(amap.items()), "raw": None,
+        })
+        return idx
+
+    def _close(self, idx: int) -> None:
+        node = self.nodes[idx]
+        node["end"] = len(self.nodes) - 1
+        node["fe"] = len(self.frags)
+
+    def handle_starttag(self, tag, attrs):
+        idx = self._add(tag, attrs)
+        if tag in VOID_ELEMENTS:
+            self._close(idx)
+        else:
+            self.open.append(idx)
+
+    def handle_startendtag(self, tag, attrs):
+        self._close(self._add(tag, attrs))
+
+    def handle_endtag(self, tag):
+        for pos in range(len(self.open) - 1, -1, -1):
+            if self.nodes[self.open[pos]]["tag"] == tag:
+                while len(self.open) > pos:
+                    self._close(self.open.pop())
+                return
+
+    def handle_data(self, data):
+        if self.open and self.nodes[self.open[-1]]["tag"] in RAW_TEXT_ELEMENTS:
+            node = self.nodes[self.open[-1]]
+            node["raw"] = (node["raw"] or "") + data
+            return
+        text = data.strip()
+        if text:
+            self.frags.append(text)
+
+    def finish(self) -> dict:
+        self.close()
+        while self.open:
+            self._close(self.open.pop())
+        return {"nodes": self.nodes, "frags": self.frags}
+
+
+def flatten_html(html: str | None) -> dict | None:
+    """Flatten one page; ``None`` stays ``None``."""
+    if html is None:
+        return None
+    parser = _Flattener()
+    parser.feed(html)
+    return parser.finish()
+
+
+
+
+def reference_flatten(html):
+    parser = ReferenceFlattener()
+    parser.feed(html)
+    return parser.finish()
