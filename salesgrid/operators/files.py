@@ -183,3 +183,17 @@ def document_text(page_texts: DataFrame) -> DataFrame:
         F.array_join(F.filter(texts, lambda t: t != ""), "\n\n").alias("text"),
         texts.alias("pages"), F.size("_p").alias("page_count"),
     )
+
+
+def stored_publications(downloads: DataFrame, facts: DataFrame) -> DataFrame:
+    """publications: files that yielded facts, with their latest download's hash, size and time; parsed is true."""
+    yielded = facts.select("filename").distinct()
+    latest = downloads.groupBy("filename").agg(F.max_by(
+        F.struct("file_hash", "size_bytes", "modification_time"), F.struct("modification_time", "path")).alias("w"))
+    year, month = filename_period(F.col("filename"))
+    return latest.join(yielded, "filename", "left_semi").select(
+        year.alias("year"), month.alias("month"), "filename",
+        F.concat(F.lit(PUBLICATION_BASE), F.col("filename")).alias("url"),
+        F.col("w.file_hash").alias("file_hash"), F.col("w.size_bytes").alias("file_size_bytes"),
+        F.col("w.modification_time").alias("downloaded_at"), F.lit(True).alias("parsed"),
+    )

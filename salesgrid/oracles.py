@@ -54,7 +54,15 @@ SELECT DISTINCT 'image_response' AS source, response_id AS item_id, image_url AS
 FROM image_responses WHERE error IS NOT NULL
 """
 
+BATCH_FINGERPRINT_SQL = """
+WITH p AS (SELECT DISTINCT page_id, url, run_id, fetched_at, html FROM report_pages WHERE html IS NOT NULL),
+latest AS (SELECT run_id, url, arg_max(html, (fetched_at, page_id)) AS html FROM p GROUP BY run_id, url)
+SELECT run_id, sha256(string_agg(url || html, '' ORDER BY url)) AS content_hash, count(*) AS pages
+FROM latest GROUP BY run_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "batch_fingerprint": BATCH_FINGERPRINT_SQL,
     "run_ledger": RUN_LEDGER_SQL,
     "last_content_hash": LAST_CONTENT_HASH_SQL,
     "recent_runs": RECENT_RUNS_SQL,

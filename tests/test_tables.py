@@ -33,7 +33,8 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name,job", [("run_ledger", runs.run_ledger), ("last_content_hash", runs.last_content_hash),
+@pytest.mark.parametrize("name,job", [("batch_fingerprint", runs.batch_fingerprint),
+                                      ("run_ledger", runs.run_ledger), ("last_content_hash", runs.last_content_hash),
                                       ("recent_runs", runs.recent_runs), ("document_text", files.document_text)])
 def test_against_sql(spark, data_dir, folder, name, job):
     root = os.path.join(data_dir, folder)
