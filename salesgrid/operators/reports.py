@@ -210,7 +210,11 @@ def _cell_text(row: Column, idx: Column) -> Column:
 
 
 def with_make_facts(tables: DataFrame) -> DataFrame:
-    """Adds ``make_facts``: each row x data column of a make table with parsable units."""
+    """Adds ``make_facts``: each valid row x data column of a make table, with its raw cell texts.
+
+    Numbers are read after the facts are exploded to rows, where the readers run in
+    generated code instead of inside interpreted lambdas.
+    """
     layout = F.col("layout")
     make_col = layout["make_col"]
     staged = stage(tables.withColumn("_comparative", F.filter(F.transform(layout["columns"], lambda d: d["prev_year_idx"]), lambda x: x.isNotNull())))
@@ -226,14 +230,14 @@ def with_make_facts(tables: DataFrame) -> DataFrame:
             lambda d: F.struct(
                 i.alias("row_idx"), d["col_idx"].alias("col_idx"), d["year"].alias("year"), d["month"].alias("month"),
                 make.alias("make"),
-                lenient_int(F.get(r, d["col_idx"])["text"]).alias("units_sold"),
-                percent(_cell_text(r, d["share_idx"])).alias("market_share"),
-                lenient_int(_cell_text(r, d["prev_year_idx"])).alias("units_sold_prev_year"),
-                percent(_cell_text(r, d["yoy_idx"])).alias("yoy_pct"),
+                F.get(r, d["col_idx"])["text"].alias("units_text"),
+                _cell_text(r, d["share_idx"]).alias("share_text"),
+                _cell_text(r, d["prev_year_idx"]).alias("prev_text"),
+                _cell_text(r, d["yoy_idx"]).alias("yoy_text"),
                 F.array_contains(F.col("_comparative"), d["col_idx"]).alias("is_comparative"),
             ),
         )
-        return F.when(valid, F.filter(facts, lambda f: f["units_sold"].isNotNull()))
+        return F.when(valid, facts)
 
     usable = (F.col("kind") == "make") & layout.isNotNull() & (F.size("rows") >= 2)
     per_row = F.filter(F.transform("rows", facts_of_row), lambda x: x.isNotNull())
@@ -278,9 +282,9 @@ def with_type_facts(tables: DataFrame) -> DataFrame:
         return F.when(keep, F.struct(
             i.alias("row_idx"),
             label.alias("vehicle_type"),
-            lenient_int(_cell_text(r, F.col("_cur"))).alias("units_sold"),
-            lenient_int(_cell_text(r, F.col("_prior"))).alias("units_sold_prev_year"),
-            percent(_cell_text(r, F.col("_yoy"))).alias("yoy_pct"),
+            _cell_text(r, F.col("_cur")).alias("units_text"),
+            _cell_text(r, F.col("_prior")).alias("prev_text"),
+            _cell_text(r, F.col("_yoy")).alias("yoy_text"),
         ))
 
     facts = F.when((F.col("kind") == "type") & (F.size("rows") >= 2),
@@ -403,21 +407,20 @@ class ReportDocs:
 
     @cached_property
     def headless(self) -> DataFrame:
+        makes = _make_rows(self.tables.filter(F.col("headless")))
         first = (
-            self.tables.filter(F.col("headless"))
-            .select("page_id", F.explode("make_facts").alias("f"), "table_idx")
-            .groupBy("page_id")
-            .agg(F.min_by(F.struct(F.col("f.year").alias("year"), F.col("f.month").alias("month")),
-                          F.struct("table_idx", "f.row_idx", "f.col_idx")).alias("p"))
+            makes.groupBy("page_id")
+            .agg(F.min_by(F.struct("year", "month"), F.struct("table_idx", "row_idx", "col_idx")).alias("p"))
             .select("page_id", F.col("p.year").alias("year"), F.col("p.month").alias("month"))
         )
+        make_counts = makes.groupBy("page_id", "table_idx").agg(
+            F.count_distinct("row_idx", "col_idx").alias("m"))
         per_table = (
             self.tables.filter(F.col("headless"))
             .groupBy("page_id", "table_idx")
-            .agg(
-                F.max(F.size(F.coalesce("make_facts", F.array()))).alias("m"),
-                F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"),
-            )
+            .agg(F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"))
+            .join(make_counts, ["page_id", "table_idx"], "left")
+            .select("page_id", "table_idx", F.coalesce("m", F.lit(0)).alias("m"), "t")
         )
         counts = (
             per_table.groupBy("page_id")
@@ -496,11 +499,23 @@ def period_columns(docs: ReportDocs) -> DataFrame:
     ).dropDuplicates(["page_id", "section_idx", "table_idx", "col_idx"])
 
 
+def _make_rows(tables: DataFrame) -> DataFrame:
+    """Make facts as rows with their numbers read; facts without units are dropped."""
+    raw = tables.select(*PAGE_COLUMNS, "section_idx", "table_idx", F.explode("make_facts").alias("f"))
+    facts = raw.select(
+        *PAGE_COLUMNS, "section_idx", "table_idx", "f.row_idx", "f.col_idx", "f.year", "f.month", "f.make",
+        lenient_int(F.col("f.units_text")).alias("units_sold"),
+        percent(F.col("f.share_text")).alias("market_share"),
+        lenient_int(F.col("f.prev_text")).alias("units_sold_prev_year"),
+        percent(F.col("f.yoy_text")).alias("yoy_pct"),
+        F.col("url").alias("source_url"), "f.is_comparative",
+    )
+    return facts.filter(F.col("units_sold").isNotNull())
+
+
 def make_facts_rows(docs: ReportDocs) -> DataFrame:
     """Every make fact before any merge, with the page's fetch columns; repeated deliveries repeat."""
-    return docs.tables.select(
-        *PAGE_COLUMNS, "section_idx", "table_idx", F.explode("make_facts").alias("f"),
-    ).select(*PAGE_COLUMNS, "section_idx", "table_idx", "f.*", F.col("url").alias("source_url"))
+    return _make_rows(docs.tables)
 
 
 MAKE_FACT_COLUMNS = [
@@ -518,7 +533,13 @@ def type_facts_rows(docs: ReportDocs) -> DataFrame:
     """Every vehicle-type fact, dated by its section (a headless section by its first make fact)."""
     facts = docs.tables.select(
         *PAGE_COLUMNS, "headless", "section_idx", "table_idx", F.explode("type_facts").alias("f"),
-    ).select(*PAGE_COLUMNS, "headless", "section_idx", "table_idx", "f.*", F.col("url").alias("source_url"))
+    ).select(
+        *PAGE_COLUMNS, "headless", "section_idx", "table_idx", "f.row_idx", "f.vehicle_type",
+        lenient_int(F.col("f.units_text")).alias("units_sold"),
+        lenient_int(F.col("f.prev_text")).alias("units_sold_prev_year"),
+        percent(F.col("f.yoy_text")).alias("yoy_pct"),
+        F.col("url").alias("source_url"),
+    )
     sections = docs.pages.filter(F.col("has_flash")).select(
         "page_id", F.posexplode("secs").alias("section_idx", "s")
     ).select("page_id", F.col("section_idx").cast("int").alias("section_idx"),

@@ -89,12 +89,14 @@ def extraction_counts(spark: SparkSession, root: str) -> DataFrame:
         F.size(F.filter("secs", lambda s: F.size(s["paragraphs"]) > 0)).cast("long").alias("n_comments"),
     ).dropDuplicates(["page_id"])
     headless = docs.headless.select("page_id", F.lit(1).cast("long").alias("n_headless"))
-    facts = docs.tables.groupBy("page_id", "section_idx", "table_idx").agg(
-        F.max(F.size(F.coalesce("make_facts", F.array()))).alias("m"),
-        F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"),
-    ).join(docs.pages.filter(F.col("has_flash")).select("page_id").unionByName(
-        docs.headless.select("page_id")).distinct(), "page_id", "left_semi").groupBy("page_id").agg(
-        F.sum("m").cast("long").alias("make_facts"), F.sum("t").cast("long").alias("type_facts"))
+    kept = docs.pages.filter(F.col("has_flash")).select("page_id").unionByName(docs.headless.select("page_id")).distinct()
+    makes = R.make_facts_rows(docs).groupBy("page_id", "section_idx", "table_idx").agg(
+        F.count_distinct("row_idx", "col_idx").alias("m"))
+    types = docs.tables.groupBy("page_id", "section_idx", "table_idx").agg(
+        F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"))
+    facts = types.join(makes, ["page_id", "section_idx", "table_idx"], "left").join(
+        kept, "page_id", "left_semi").groupBy("page_id").agg(
+        F.sum(F.coalesce("m", F.lit(0))).cast("long").alias("make_facts"), F.sum("t").cast("long").alias("type_facts"))
     per_page = pages.join(flash, "page_id", "left").join(headless, "page_id", "left").join(facts, "page_id", "left")
     per_page = per_page.select(
         "page_id", "url",
