@@ -1,0 +1,28 @@
+"""Make facts from the Spark extraction equal a row-by-row Python reading of the same pages."""
+
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from report_reference import make_facts
+from salesgrid.plans import reports
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_make_facts_match_python_reading(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    expected = {}
+    for p in pq.read_table(os.path.join(root, "report_pages.parquet")).to_pylist():
+        html = p["html"]
+        if html is None or not html.rstrip().lower().endswith("</html>"):
+            continue
+        for (s, t, r, c), v in make_facts(html).items():
+            expected[(p["page_id"], s, t, r, c)] = v
+    got = {}
+    for f in reports.make_sales_facts(spark, root).collect():
+        got[(f.page_id, f.section_idx, f.table_idx, f.row_idx, f.col_idx)] = (
+            f.year, f.month, f.make, f.units_sold, f.market_share, f.units_sold_prev_year, f.yoy_pct,
+            bool(f.is_comparative))
+    assert set(got) == set(expected)
+    assert got == expected
