@@ -26,3 +26,21 @@ def test_make_facts_match_python_reading(spark, data_dir, folder):
             bool(f.is_comparative))
     assert set(got) == set(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_type_facts_match_python_reading(spark, data_dir, folder):
+    from report_reference import type_facts
+
+    root = os.path.join(data_dir, folder)
+    expected = {}
+    for p in pq.read_table(os.path.join(root, "report_pages.parquet")).to_pylist():
+        html = p["html"]
+        if html is None or not html.rstrip().lower().endswith("</html>"):
+            continue
+        for (s, t, r), v in type_facts(html).items():
+            expected[(p["page_id"], s, t, r)] = v
+    got = {(f.page_id, f.section_idx, f.table_idx, f.row_idx): (
+        f.year, f.month, f.vehicle_type, f.units_sold, f.units_sold_prev_year, f.yoy_pct)
+        for f in reports.type_sales_facts(spark, root).collect()}
+    assert got == expected
