@@ -184,13 +184,26 @@ def parse_documents(df: DataFrame, html_column: str = "html") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+    """Round-robin ``df`` over the cluster when its input is too small to fill every core.
 
-    Large inputs already arrive in many splits and pass unchanged (no shuffle); a
-    small file of a few large row groups would otherwise parse on a single core.
+    Decided from file metadata only (no job runs): large inputs arrive in many splits
+    and pass unchanged, with no shuffle; a small input of a few files, whose row
+    groups would otherwise parse on a few cores, is spread over all of them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    split = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    if total < cores * split:
         return df.repartition(cores)
     return df
 
