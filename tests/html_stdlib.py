@@ -5,7 +5,7 @@ from html.parser import HTMLParser
 from salesgrid.functions.html import RAW_TEXT_ELEMENTS, VOID_ELEMENTS
 
 
-class ReferenceFlattener(HTMLParser):
+class StdlibFlattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes: list[dict] = []
@@ -73,7 +73,7 @@ def flatten_html(html: str | None) -> dict | None:
 
 
 
-def reference_flatten(html):
-    parser = ReferenceFlattener()
+def stdlib_flatten(html):
+    parser = StdlibFlattener()
     parser.feed(html)
     return parser.finish()

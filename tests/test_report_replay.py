@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from report_reference import make_facts
+from report_rowwise import make_facts
 from salesgrid.plans import reports
 
 
@@ -30,7 +30,7 @@ def test_make_facts_match_python_reading(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_type_facts_match_python_reading(spark, data_dir, folder):
-    from report_reference import type_facts
+    from report_rowwise import type_facts
 
     root = os.path.join(data_dir, folder)
     expected = {}
