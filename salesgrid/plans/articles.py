@@ -273,14 +273,16 @@ def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_article_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored articles after reading article pages as a stream (state kept under the checkpoint folder)."""
+    """Stored articles kept current by reading article pages as a stream (state under the checkpoint folder)."""
     import uuid
 
     from salesgrid.session import shared_dir
+    from salesgrid.streaming.articles import current_articles
     from salesgrid.streaming.articles import stream_article_pages as run_stream
 
-    work = run_stream(spark, root, shared_dir(spark, f"article-stream-{uuid.uuid4().hex}"))
-    return work.stored_articles.select(*ARTICLE_COLUMNS)
+    state = shared_dir(spark, f"article-stream-{uuid.uuid4().hex}")
+    run_stream(spark, root, state)
+    return current_articles(spark, root, state)
 
 
 def image_model_extraction(spark: SparkSession, root: str, extractor=None, out_dir: str | None = None) -> DataFrame:
