@@ -61,7 +61,57 @@ SELECT run_id, sha256(string_agg(url || html, '' ORDER BY url)) AS content_hash,
 FROM latest GROUP BY run_id
 """
 
+FILE_MANIFEST_SQL = """
+WITH f AS (SELECT DISTINCT path, modification_time, content FROM binary_files),
+named AS (SELECT path, modification_time, content, url_decode(regexp_extract(path, '[^/]*$')) AS filename FROM f)
+SELECT path, modification_time, filename, sha256(content) AS file_hash, CAST(octet_length(content) AS BIGINT) AS size_bytes,
+       CASE lower(CASE WHEN contains(filename, '.') THEN regexp_extract(filename, '[^.]*$') END)
+            WHEN 'png' THEN 'image/png' WHEN 'jpg' THEN 'image/jpeg' WHEN 'jpeg' THEN 'image/jpeg'
+            WHEN 'gif' THEN 'image/gif' WHEN 'webp' THEN 'image/webp' WHEN 'pdf' THEN 'application/pdf'
+            ELSE 'image/png' END AS media_type
+FROM named
+"""
+
+LATEST_FILE_HASH_SQL = f"""
+WITH m AS ({FILE_MANIFEST_SQL}), p AS (SELECT * FROM m WHERE media_type = 'application/pdf')
+SELECT filename, arg_max(file_hash, (modification_time, path, file_hash)) AS file_hash,
+       arg_max(modification_time, (modification_time, path, file_hash)) AS downloaded_at
+FROM p GROUP BY filename
+"""
+
+CHANGED_FILES_SQL = f"""
+WITH m AS ({FILE_MANIFEST_SQL}),
+p AS (SELECT filename, path, modification_time, file_hash, size_bytes,
+             lag(file_hash) OVER (PARTITION BY filename ORDER BY modification_time, path, file_hash) AS prev
+      FROM m WHERE media_type = 'application/pdf')
+SELECT filename, path, modification_time, file_hash, size_bytes FROM p WHERE prev IS NULL OR prev <> file_hash
+"""
+
+PUBLICATION_CATALOG_SQL = f"""
+WITH m AS ({FILE_MANIFEST_SQL}),
+years AS (SELECT * FROM (VALUES (2024), (2023), (2022)) y(year)),
+months AS (SELECT * FROM (VALUES ('january', 1), ('february', 2), ('march', 3), ('april', 4), ('may', 5),
+           ('june', 6), ('july', 7), ('august', 8), ('september', 9), ('october', 10), ('november', 11),
+           ('december', 12)) t(month_name, month_num)),
+cat AS (SELECT CAST(year AS INTEGER) AS year, month_name, CAST(month_num AS INTEGER) AS month_num,
+               month_name || '_' || year || '_new_vehicle_market_summary.pdf' AS filename
+        FROM years, months)
+SELECT year, month_name, month_num, filename,
+       'https://www.motor-council.test/library/publication/' || filename AS url,
+       filename IN (SELECT filename FROM m) AS on_disk
+FROM cat
+"""
+
+MISSING_DOCUMENTS_SQL = f"""
+SELECT year, month_name, month_num, filename, url FROM ({PUBLICATION_CATALOG_SQL}) WHERE NOT on_disk
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "file_manifest": FILE_MANIFEST_SQL,
+    "latest_file_hash": LATEST_FILE_HASH_SQL,
+    "changed_files": CHANGED_FILES_SQL,
+    "publication_catalog": PUBLICATION_CATALOG_SQL,
+    "missing_documents": MISSING_DOCUMENTS_SQL,
     "batch_fingerprint": BATCH_FINGERPRINT_SQL,
     "run_ledger": RUN_LEDGER_SQL,
     "last_content_hash": LAST_CONTENT_HASH_SQL,

@@ -15,7 +15,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 def _duck(root):
     con = duckdb.connect()
-    for name in ["run_events", "pdf_page_texts", "image_responses", "report_pages"]:
+    for name in ["run_events", "pdf_page_texts", "image_responses", "report_pages", "binary_files"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name + '.parquet')}')")
     return con
 
@@ -35,7 +35,12 @@ def _norm(rows):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job", [("batch_fingerprint", runs.batch_fingerprint),
                                       ("run_ledger", runs.run_ledger), ("last_content_hash", runs.last_content_hash),
-                                      ("recent_runs", runs.recent_runs), ("document_text", files.document_text)])
+                                      ("recent_runs", runs.recent_runs), ("document_text", files.document_text),
+                                      ("file_manifest", files.file_manifest),
+                                      ("latest_file_hash", files.latest_file_hash),
+                                      ("changed_files", files.changed_files),
+                                      ("publication_catalog", files.publication_catalog),
+                                      ("missing_documents", files.missing_documents)])
 def test_against_sql(spark, data_dir, folder, name, job):
     root = os.path.join(data_dir, folder)
     expected = _norm(_duck(root).execute(ORACLE_SQL[name]).fetchall())
