@@ -106,7 +106,48 @@ MISSING_DOCUMENTS_SQL = f"""
 SELECT year, month_name, month_num, filename, url FROM ({PUBLICATION_CATALOG_SQL}) WHERE NOT on_disk
 """
 
+SPLIT_ERRORS_SQL = """
+SELECT DISTINCT 'report_page' AS source, page_id AS item_id, url AS item, 'fetch failed: no page content' AS message
+FROM report_pages WHERE html IS NULL
+UNION ALL
+SELECT DISTINCT 'article_page', article_page_id, url, 'fetch failed: no page content'
+FROM article_pages WHERE html IS NULL
+UNION ALL
+SELECT DISTINCT 'image_response', response_id, image_url, error FROM image_responses WHERE error IS NOT NULL
+"""
+
+FILENAME_PERIODS_SQL = f"""
+WITH m AS ({FILE_MANIFEST_SQL}),
+names AS (SELECT filename FROM pdf_tables UNION SELECT filename FROM m WHERE media_type = 'application/pdf')
+SELECT filename,
+       coalesce(CAST(nullif(regexp_extract(lower(filename), '([0-9]{{4}})', 1), '') AS INTEGER), 0) AS year,
+       CASE WHEN contains(lower(filename), 'january') THEN 1 WHEN contains(lower(filename), 'february') THEN 2
+            WHEN contains(lower(filename), 'march') THEN 3 WHEN contains(lower(filename), 'april') THEN 4
+            WHEN contains(lower(filename), 'may') THEN 5 WHEN contains(lower(filename), 'june') THEN 6
+            WHEN contains(lower(filename), 'july') THEN 7 WHEN contains(lower(filename), 'august') THEN 8
+            WHEN contains(lower(filename), 'september') THEN 9 WHEN contains(lower(filename), 'october') THEN 10
+            WHEN contains(lower(filename), 'november') THEN 11 WHEN contains(lower(filename), 'december') THEN 12
+            ELSE 0 END AS month
+FROM names
+"""
+
+PAGE_CATALOG_SQL = """
+WITH base AS (SELECT 'https://flash.autostat-sample.test/en/statistics/flash-sales/new-vehicle-sales-by-month' AS url),
+wanted AS (
+    SELECT CAST(NULL AS INTEGER) AS year, url FROM base
+    UNION ALL
+    SELECT CAST(range AS INTEGER), (SELECT url FROM base) || '-' || range FROM range(2019, 2027)
+    UNION ALL
+    SELECT CAST(range AS INTEGER),
+           'https://flash.autostat-sample.test/en/statistics/flash-sales/archive/sales-figures-' || range
+    FROM range(2005, 2019))
+SELECT year, url, url IN (SELECT url FROM report_pages WHERE html IS NOT NULL) AS fetched FROM wanted
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "split_errors": SPLIT_ERRORS_SQL,
+    "filename_periods": FILENAME_PERIODS_SQL,
+    "page_catalog": PAGE_CATALOG_SQL,
     "file_manifest": FILE_MANIFEST_SQL,
     "latest_file_hash": LATEST_FILE_HASH_SQL,
     "changed_files": CHANGED_FILES_SQL,

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesgrid.oracles import ORACLE_SQL
-from salesgrid.plans import files, reports, runs
+from salesgrid.plans import files, reports, runs, updates
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 def _duck(root):
     con = duckdb.connect()
-    for name in ["run_events", "pdf_page_texts", "image_responses", "report_pages", "binary_files"]:
+    for name in ["run_events", "pdf_page_texts", "image_responses", "report_pages", "binary_files", "pdf_tables",
+                 "article_pages"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name + '.parquet')}')")
     return con
 
@@ -40,7 +41,10 @@ def _norm(rows):
                                       ("latest_file_hash", files.latest_file_hash),
                                       ("changed_files", files.changed_files),
                                       ("publication_catalog", files.publication_catalog),
-                                      ("missing_documents", files.missing_documents)])
+                                      ("missing_documents", files.missing_documents),
+                                      ("filename_periods", files.filename_periods),
+                                      ("split_errors", updates.split_errors),
+                                      ("page_catalog", updates.page_catalog)])
 def test_against_sql(spark, data_dir, folder, name, job):
     root = os.path.join(data_dir, folder)
     expected = _norm(_duck(root).execute(ORACLE_SQL[name]).fetchall())
