@@ -89,3 +89,13 @@ def test_grid_json_round_trip(spark):
     assert json.loads(row.hj) == ["a", None, "é"] and "é" in row.hj
     back = out.select(headers_from_json(F.col("hj")), rows_from_json(F.col("rj"))).collect()[0]
     assert back[0] == ["a", None, "é"] and back[1] == [["1", None], []]
+
+
+def test_iso_date_prefix(spark):
+    import datetime as dt
+
+    from salesgrid.functions.periods import iso_date_prefix
+
+    values = ["2023-02-30T10:00", "2024-02-29", "2023-7-05", "", None, "2023-13-01", "2021-03-04T00:00:00+10:00"]
+    assert _eval(spark, values, iso_date_prefix) == [None, dt.date(2024, 2, 29), None, None, None, None,
+                                                     dt.date(2021, 3, 4)]
