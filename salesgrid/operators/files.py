@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgrid.functions.numbers import pdf_share, pdf_units
@@ -68,14 +68,26 @@ def latest_file_hash(manifest: DataFrame) -> DataFrame:
 
 
 def changed_files(manifest: DataFrame, mode: str = "incremental") -> DataFrame:
-    """Publication downloads to load: all in full mode; else those whose content changed since the previous one."""
+    """Publication downloads to load: all in full mode; else those whose content changed since the previous one.
+
+    The previous download of a file is found without a window per file name, which
+    would put a much re-downloaded file in one task: downloads are numbered over the
+    whole table in (filename, time, path, hash) order, where range partitioning splits a
+    hot file name across buckets, and each download is joined to the number before it.
+    """
+    from salesgrid.operators.sequence import global_sequence
+
     pdfs = manifest.filter(F.col("media_type") == "application/pdf").select(
         "filename", "path", "modification_time", "file_hash", "size_bytes")
     if mode == "full":
         return pdfs
-    w = Window.partitionBy("filename").orderBy("modification_time", "path", "file_hash")
-    prev = F.lag("file_hash").over(w)
-    return pdfs.withColumn("_prev", prev).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("file_hash"))).drop("_prev")
+    numbered = global_sequence(pdfs, ["filename", "modification_time", "path", "file_hash"], "_seq")
+    previous = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col("filename").alias("_prev_name"),
+                               F.col("file_hash").alias("_prev_hash"))
+    joined = numbered.join(previous, "_seq", "left")
+    changed = (F.col("_prev_name").isNull() | (F.col("_prev_name") != F.col("filename"))
+               | (F.col("_prev_hash") != F.col("file_hash")))
+    return joined.filter(changed).select("filename", "path", "modification_time", "file_hash", "size_bytes")
 
 
 def publication_catalog(spark: SparkSession, manifest: DataFrame | None, years: Sequence[int] = PUBLICATION_YEARS,
