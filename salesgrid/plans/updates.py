@@ -66,7 +66,9 @@ class ReportIngest:
         else:
             runs = runs.withColumn("skipped", F.lit(False))
         self.runs = runs
-        loaded = source.join(runs.filter(~F.col("skipped")).select("run_id"), "run_id", "left_semi")
+        # Skipped runs are the rare case: an anti join against them lets adaptive execution broadcast
+        # the (runtime-measured) small side instead of shuffling page HTML by run.
+        loaded = source.join(runs.filter(F.col("skipped")).select("run_id"), "run_id", "left_anti")
         self.docs = R.ReportDocs(loaded)
         self.make_sales = stores.merge_make_sales(R.make_facts_rows(self.docs))
         self.type_sales = stores.merge_type_sales(R.type_facts_rows(self.docs))
