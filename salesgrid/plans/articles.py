@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salesgrid.functions.grids import grid_to_json
 from salesgrid.functions.periods import reporting_period
 from salesgrid.functions.urls import file_name, resolve, sanitize_href, slug, snapshot_name
-from salesgrid.functions.html import is_complete, parse_documents
 from salesgrid.operators import articles as A
 from salesgrid.operators import regions as G
 from salesgrid.operators.merge import keep_latest, upsert

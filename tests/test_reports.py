@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from salesgrid.functions.html import flatten_html
 from salesgrid.operators import reports as R
 from salesgrid.operators import stores
