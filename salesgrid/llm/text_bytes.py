@@ -49,10 +49,9 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the space-separated words of all texts in a run, A-Z lower-cased, and each text's first word."""
-    data = LOWER[data]
-    inside = np.concatenate([~SPACE[data], [False]])
+def spans(data: np.ndarray, at: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches between ``gap`` bytes begin and end, over all texts of a run."""
+    inside = np.concatenate([~gap[data], [False]])
     edges = inside.copy()
     edges[1:] &= ~inside[:-1]
     edges[at] = inside[at]
@@ -61,20 +60,31 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     edges &= ~inside[1:]
     last = at[1:][at[1:] > 0] - 1
     edges[last] = inside[last]
-    ends = np.flatnonzero(edges) + 1
+    return starts, np.flatnonzero(edges) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; spans must follow each other."""
     hashes = np.empty(len(starts), np.uint64)
-    word = 0
-    while word < len(starts):
-        begin = starts[word]
-        stop = max(word + 1, int(np.searchsorted(ends, begin + WINDOW, side="right")))
+    span = 0
+    while span < len(starts):
+        begin = starts[span]
+        stop = max(span + 1, int(np.searchsorted(ends, begin + WINDOW, side="right")))
         window = data[begin: ends[stop - 1]]
-        size = max(WINDOW, 1 << int(len(window)).bit_length())
+        size = max(WINDOW, 1 << len(window).bit_length())
         sums = np.zeros(len(window) + 1, np.uint64)
         np.cumsum((window + np.uint64(1)) * powers(BASE, size)[: len(window)], out=sums[1:])
-        a, b = starts[word:stop] - begin, ends[word:stop] - begin
-        hashes[word:stop] = (sums[b] - sums[a]) * powers(pow(BASE, -1, 2**64), size)[a]
-        word = stop
-    return mix(hashes), np.searchsorted(starts, at)
+        a, b = starts[span:stop] - begin, ends[span:stop] - begin
+        hashes[span:stop] = (sums[b] - sums[a]) * powers(pow(BASE, -1, 2**64), size)[a]
+        span = stop
+    return mix(hashes)
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the space-separated words of all texts in a run, A-Z lower-cased, and each text's first word."""
+    data = LOWER[data]
+    starts, ends = spans(data, at, SPACE)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, at)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
