@@ -1,7 +1,7 @@
 """HTML pages flattened into arrays that Spark expressions can walk.
 
-The one Python step of the library: each page is tokenised with the standard
-library's ``html.parser`` and returned as two arrays,
+Each page is split into tags and text by one regular expression, in Python, and
+returned as two arrays,
 
 * ``nodes``: every element in document (pre-)order, with its tag, attributes, the
   index of its parent, the index of its last descendant (``end``) and the range
@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesgrid.session import PARSE_PARTITIONS
+
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link",
@@ -70,6 +72,8 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=+\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+# A closing slash stands apart from an unquoted value, which may itself end in one.
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"']|(?:^|\s)[^\s=]+)/\s*$""")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TEXT_ELEMENTS}
 
 
@@ -150,7 +154,7 @@ def flatten_html(html: str | None) -> dict | None:
         elif start_name is not None:
             tag = start_name.lower()
             rest = m.group(3)
-            closed = rest.rstrip().endswith("/")
+            closed = _SELF_CLOSED.search(rest) is not None
             idx = tree.start(tag, _attributes(rest) if rest.strip() else [], closed)
             if tag in RAW_TEXT_ELEMENTS and not closed:
                 stop = _RAW_END[tag].search(html, pos)
@@ -172,40 +176,17 @@ def _flatten_batches(html_column: str):
     return run
 
 
-def parse_documents(df: DataFrame, html_column: str = "html") -> DataFrame:
+def parse_documents(df: DataFrame, html_column: str = "html", partitions: int | None = None) -> DataFrame:
     """Replace ``html_column`` by the flattened ``doc`` struct; other columns pass through.
 
     Filter and prune ``df`` before calling: Catalyst cannot push predicates through
-    the Python step.
+    the Python step. ``partitions``, else the session's ``PARSE_PARTITIONS``, deals the
+    pages out before they are parsed; with neither they are parsed where they were read.
     """
+    partitions = partitions or int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
     fields = [f for f in df.schema.fields if f.name != html_column]
     schema = T.StructType(fields + [T.StructField("doc", DOC_TYPE)])
-    return spread(df).mapInArrow(_flatten_batches(html_column), schema)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its input is too small to fill every core.
-
-    Decided from file metadata only (no job runs): large inputs arrive in many splits
-    and pass unchanged, with no shuffle; a small input of a few files, whose row
-    groups would otherwise parse on a few cores, is spread over all of them.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    split = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    if total < cores * split:
-        return df.repartition(cores)
-    return df
+    return (df.repartition(partitions) if partitions else df).mapInArrow(_flatten_batches(html_column), schema)
 
 
 # ---------------------------------------------------------------- expressions over docs

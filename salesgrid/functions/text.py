@@ -12,6 +12,7 @@ import functools
 import sys
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,25 +58,11 @@ def null_if_empty(col: Column) -> Column:
     return F.when(col != "", col)
 
 
-@functools.lru_cache(maxsize=1)
-def compatibility_digit_table() -> tuple[str, str]:
-    """(characters whose NFKC form is one ASCII digit, that digit), for ``translate``.
-
-    Covers full-width, superscript, subscript, circled and mathematical digits.
-    """
-    src, dst = [], []
-    for code in range(sys.maxunicode + 1):
-        ch = chr(code)
-        if "0" <= ch <= "9":
-            continue
-        norm = unicodedata.normalize("NFKC", ch)
-        if len(norm) == 1 and "0" <= norm <= "9":
-            src.append(ch)
-            dst.append(norm)
-    return "".join(src), "".join(dst)
+def nfkc(col: Column) -> Column:
+    """Text in compatibility form (NFKC): full-width, circled and other styled characters become plain ones."""
 
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: unicodedata.normalize("NFKC", text), na_action="ignore")
 
-def nfkc_digits(col: Column) -> Column:
-    """Digits as NFKC normalisation gives them (the part of NFKC that matters for numbers)."""
-    src, dst = compatibility_digit_table()
-    return F.translate(col, src, dst)
+    return normalize(col)

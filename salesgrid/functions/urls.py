@@ -22,18 +22,27 @@ def sanitize_href(href: Column) -> Column:
 
 @F.pandas_udf(T.StringType())
 def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
-    out = [None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)]
-    return pd.Series(out, dtype=object)
+    return pd.Series([_joined(b, h) for b, h in zip(base, href)], dtype=object)
+
+
+def _joined(base: str | None, href: str | None) -> str | None:
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
 
 
 def resolve(base: Column, href: Column) -> Column:
     """``href`` resolved against ``base`` by standard relative resolution (RFC 3986).
 
-    Absolute links, the common case, are resolved without leaving the JVM.
+    Absolute links stay as they are: the Python step gets nulls in their place. A link
+    that can't be resolved, such as one with an unclosed bracket, gives null.
     """
     absolute = href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://")
-    return F.when(href.isNull() | base.isNull(), F.lit(None).cast("string")).when(absolute, href).otherwise(
-        _urljoin(base, href))
+    relative = F.when(~absolute, href)
+    return F.when(base.isNull(), F.lit(None).cast("string")).when(absolute, href).otherwise(_urljoin(base, relative))
 
 
 def last_segment(url: Column) -> Column:

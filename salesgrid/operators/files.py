@@ -45,11 +45,21 @@ ROLE_WORDS = [
 NOT_A_MODEL_MAKE = ["", "total", "grand total"]
 
 
+def file_name_in(path: Column) -> Column:
+    """The decoded last segment of a path."""
+    return percent_decode(F.substring_index(path, "/", -1))
+
+
+def file_names(binary_files: DataFrame) -> DataFrame:
+    """The distinct names of all files, read from their paths alone."""
+    return binary_files.select("path").distinct().select(file_name_in(F.col("path")).alias("filename")).distinct()
+
+
 def file_manifest(binary_files: DataFrame) -> DataFrame:
     """One row per distinct (path, modification_time, content): name, SHA-256, size, media type."""
     described = binary_files.select(
         "path", "modification_time",
-        percent_decode(F.substring_index("path", "/", -1)).alias("filename"),
+        file_name_in(F.col("path")).alias("filename"),
         F.sha2("content", 256).alias("file_hash"),
         F.length("content").cast("long").alias("size_bytes"),
     )
@@ -90,10 +100,10 @@ def changed_files(manifest: DataFrame, mode: str = "incremental") -> DataFrame:
     return joined.filter(changed).select("filename", "path", "modification_time", "file_hash", "size_bytes")
 
 
-def publication_catalog(spark: SparkSession, manifest: DataFrame | None, years: Sequence[int] = PUBLICATION_YEARS,
+def publication_catalog(spark: SparkSession, names: DataFrame | None, years: Sequence[int] = PUBLICATION_YEARS,
                         months: Sequence[str] = MONTHS, year: int | None = None, month: str | None = None,
                         template: str = PUBLICATION_TEMPLATE, base: str = PUBLICATION_BASE) -> DataFrame:
-    """Expected publication files, years x months; a given year or month replaces its list."""
+    """Expected publication files, years x months, and which are among ``names``; a given year or month replaces its list."""
     years = [year] if year is not None else list(years)
     months = [month] if month is not None else list(months)
     known = [m for m in months if m in MONTHS]
@@ -107,9 +117,9 @@ def publication_catalog(spark: SparkSession, manifest: DataFrame | None, years:
     out = rows.select("year", F.col("m.name").alias("month_name"), F.col("m.num").alias("month_num"),
                       filename.alias("filename"))
     out = out.withColumn("url", F.concat(F.lit(base), F.col("filename")))
-    if manifest is None:
+    if names is None:
         return out.withColumn("on_disk", F.lit(False))
-    on_disk = manifest.select("filename").distinct().withColumn("on_disk", F.lit(True))
+    on_disk = names.select("filename").distinct().withColumn("on_disk", F.lit(True))
     return out.join(on_disk, "filename", "left").select(
         "year", "month_name", "month_num", "filename", "url", F.coalesce("on_disk", F.lit(False)).alias("on_disk"))
 

@@ -579,7 +579,7 @@ ALIGNED_TABLES = list(range(1, 22, 2))
 
 def script_series(parsed: DataFrame) -> DataFrame:
     """Monthly totals from ``DataYYYY = [...]`` chart blocks in page scripts: month and units alternate by line."""
-    from salesgrid.functions.text import nfkc_digits
+    from salesgrid.functions.text import nfkc
 
     scripts = parsed.select("page_id", F.posexplode(F.transform(
         F.filter("doc.nodes", lambda n: (n["tag"] == "script") & n["raw"].isNotNull()), lambda n: n["raw"])
@@ -590,10 +590,10 @@ def script_series(parsed: DataFrame) -> DataFrame:
                      F.regexp_extract_all("_s", F.lit(SCRIPT_BLOCK), 2).alias("b")).alias("_blocks"),
     )
     b = blocks.select("page_id", "script_idx", F.posexplode("_blocks").alias("block_idx", "_b"))
-    runs = F.filter(F.transform(F.split(F.col("_b.b"), "\n"),
-                                lambda line: F.regexp_extract(nfkc_digits(strip(line)), "([0-9]+)", 1)),
+    b = b.select("page_id", "script_idx", "block_idx", F.col("_b.y").alias("_y"), nfkc(F.col("_b.b")).alias("_text"))
+    runs = F.filter(F.transform(F.split("_text", "\n"), lambda line: F.regexp_extract(strip(line), "([0-9]+)", 1)),
                     lambda r: r != "")
-    b = b.select("page_id", "script_idx", "block_idx", F.col("_b.y").cast("int").alias("year"), runs.alias("_runs"))
+    b = b.select("page_id", "script_idx", "block_idx", F.col("_y").cast("int").alias("year"), runs.alias("_runs"))
     n_pairs = F.floor(F.size("_runs") / 2).cast("int")
     pairs = F.when(n_pairs > 0, F.transform(F.sequence(F.lit(0), n_pairs - 1), lambda i: F.struct(
         i.alias("pair_idx"), F.get("_runs", i * 2).alias("m"), F.get("_runs", i * 2 + 1).alias("u"))))
@@ -640,15 +640,23 @@ def header_cells(parsed: DataFrame) -> DataFrame:
 
 
 class LoadedPages:
-    """Landed report pages read once: ``pages`` numbered in fetch order, ``errors`` the failed fetches."""
+    """Landed report pages: ``pages`` numbered in fetch order, ``errors`` the failed fetches."""
 
     def __init__(self, report_pages: DataFrame):
+        self.report_pages = report_pages
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """Distinct pages with content. Only their times and ids are sorted; the HTML moves once, to its number."""
         from salesgrid.operators.sequence import global_sequence
 
-        good = report_pages.filter(F.col("html").isNotNull()).dropDuplicates(["page_id"])
-        self.pages = global_sequence(good, ["fetched_at", "page_id"], "fetch_seq").select(
-            *PAGE_COLUMNS, "html", "fetch_seq")
-        self.errors = report_pages.filter(F.col("html").isNull()).select(
+        good = self.report_pages.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS, "html")
+        numbers = global_sequence(good.select("fetched_at", "page_id").distinct(), ["fetched_at", "page_id"], "fetch_seq")
+        return good.dropDuplicates(["page_id"]).join(numbers.drop("fetched_at"), "page_id")
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        return self.report_pages.filter(F.col("html").isNull()).select(
             F.lit("report_page").alias("source"), F.col("page_id").alias("item_id"), F.col("url").alias("item"),
             F.lit("fetch failed: no page content").alias("message"),
         ).dropDuplicates(["source", "item_id"])

@@ -32,7 +32,10 @@ def response_grids(image_responses: DataFrame) -> DataFrame:
     """One row per table of each answer: table_index, headers, rows, csv, method, confidence."""
     answers = image_responses.filter(F.col("response").isNotNull()).select(
         "response_id", "image_url", "article_url", "run_id", "requested_at", "response")
-    parsed = answers.withColumn("_v", F.try_parse_json(unfence(F.col("response"))))
+    # Parsed alone, an answer may be followed by more text; as the only element of a list it may not.
+    listed = F.try_parse_json(F.concat(F.lit("["), unfence(F.col("response")), F.lit("]")))
+    parsed = answers.withColumn("_l", listed).withColumn("_v", F.when(
+        F.size(F.expr("try_variant_get(_l, '$', 'array<variant>')")) == 1, F.expr("try_variant_get(_l, '$[0]', 'variant')")))
     tables = F.expr("try_variant_get(_v, '$.tables', 'array<variant>')")
     exploded = parsed.select(
         "response_id", "image_url", "article_url", "run_id", "requested_at",

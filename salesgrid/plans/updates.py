@@ -92,8 +92,12 @@ def ingest_report_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- checks and coverage
 
+def _make_facts(spark: SparkSession, root: str) -> DataFrame:
+    return R.make_facts_rows(R.ReportDocs(Landing(spark, root).report_pages))
+
+
 def _make_sales(spark: SparkSession, root: str) -> DataFrame:
-    return stores.merge_make_sales(R.make_facts_rows(R.ReportDocs(Landing(spark, root).report_pages)))
+    return stores.merge_make_sales(_make_facts(spark, root))
 
 
 def _region_sales(spark: SparkSession, root: str, work: ArticleWork | None = None) -> DataFrame:
@@ -117,8 +121,13 @@ def check_duplicate_periods(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_duplicate_periods(ArticleWork(spark, root).stored_articles)
 
 
+def _series(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The facts of each stored series: merging them changes no month that they cover."""
+    return {"make_sales": _make_facts(spark, root), "region_sales": ArticleWork(spark, root).region_facts}
+
+
 def latest_period(spark: SparkSession, root: str) -> DataFrame:
-    return Q.latest_period(_make_sales(spark, root))
+    return Q.latest_period(_make_facts(spark, root))
 
 
 def _quality(spark: SparkSession, root: str, make_sales: DataFrame, region_sales: DataFrame,
@@ -133,11 +142,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return Q.period_coverage({"make_sales": _make_sales(spark, root), "region_sales": _region_sales(spark, root)})
+    return Q.period_coverage(_series(spark, root))
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return Q.coverage_gaps({"make_sales": _make_sales(spark, root), "region_sales": _region_sales(spark, root)})
+    return Q.coverage_gaps(_series(spark, root))
 
 
 # ---------------------------------------------------------------- cells, errors, catalogs
@@ -145,8 +154,12 @@ def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 def number_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct grid cell read as a lenient integer, a strict integer and a percentage."""
     landing = Landing(spark, root)
-    pdf = landing.pdf_tables.select(F.explode(F.flatten("cells")).alias("cell"))
-    resp = ArticleWork(spark, root).responses.select(F.explode(F.flatten("rows")).alias("cell"))
+
+    def cells_of(grids: DataFrame, rows: str) -> DataFrame:
+        return grids.select(F.explode(F.flatten(F.filter(rows, lambda row: row.isNotNull()))).alias("cell"))
+
+    pdf = cells_of(landing.pdf_tables, "cells")
+    resp = cells_of(ArticleWork(spark, root).responses, "rows")
     cells = pdf.unionByName(resp).filter(F.col("cell").isNotNull()).distinct()
     return cells.select("cell", lenient_int(F.col("cell")).alias("lenient"), strict_int(F.col("cell")).alias("strict"),
                         percent(F.col("cell")).alias("percent"))
@@ -224,6 +237,15 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*names)
 
 
+#: The order of each exported dataset; the columns tell all its rows apart.
+EXPORT_ORDER = {
+    "make_sales": ["year", "month", "make"],
+    "model_sales": ["year", "month", "make", "model", "segment"],
+    "extracted_tables": ["year", "month", "table_index", "article_url", "image_url"],
+    "region_sales": ["year", "month", "state_abbrev", "state"],
+}
+
+
 def export_datasets(spark: SparkSession, root: str, source: str = "all") -> dict[str, DataFrame]:
     """The export datasets picked by ``source``, each in its fixed order."""
     t = StoredTables(spark, root)
@@ -231,26 +253,27 @@ def export_datasets(spark: SparkSession, root: str, source: str = "all") -> dict
     articles = tables["articles"].select(F.col("url").alias("article_url"), F.col("title").alias("article_title"))
     out: dict[str, DataFrame] = {}
     if source in ("reports", "all"):
-        out["make_sales"] = tables["make_sales"].orderBy("year", "month", F.col("make").asc_nulls_last())
+        out["make_sales"] = tables["make_sales"]
     if source in ("publications", "all"):
-        out["model_sales"] = tables["model_sales"].orderBy("year", "month", "make", "model")
+        out["model_sales"] = tables["model_sales"]
     if source in ("articles", "all"):
         grids = tables["grids"].join(articles, "article_url", "left").join(
             t.articles.stored_articles.select(F.col("url").alias("article_url"), "year", "month"), "article_url", "left")
         out["extracted_tables"] = grids.select(
             "year", "month", "article_title", "article_url", "image_url", "table_index",
-            F.to_json("headers").alias("headers"), F.to_json("rows").alias("rows"), "method", "confidence",
-        ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), "table_index")
-        out["region_sales"] = tables["region_sales"].orderBy("year", "month", "state_abbrev")
-    return out
+            "headers", "rows", "method", "confidence",
+        )
+        out["region_sales"] = tables["region_sales"]
+    return {name: df.orderBy(*(F.col(c).asc_nulls_last() for c in EXPORT_ORDER[name])) for name, df in out.items()}
 
 
 def export_datasets_all(spark: SparkSession, root: str) -> DataFrame:
     """All export datasets stacked as JSON rows: dataset, position and the record."""
     frames = []
     for name, df in export_datasets(spark, root, "all").items():
-        frames.append(df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns),
-                                                                         {"ignoreNullFields": "false"}).alias("record")))
+        placed = global_sequence(df, EXPORT_ORDER[name], "_position")
+        record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        frames.append(placed.select(F.lit(name).alias("dataset"), F.col("_position").alias("position"), record.alias("record")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -269,7 +292,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def _write_exports(spark: SparkSession, root: str, fmt: str, out_dir: str | None, stamp: str | None) -> DataFrame:
-    """Writes each non-empty dataset as one file (one part in a NAME.fmt folder) and reports row counts."""
+    """Writes each non-empty dataset as a folder NAME.fmt and reports row counts.
+
+    The parts of a folder are written in parallel and follow each other in the dataset's order by name.
+    """
     out_dir = out_dir or shared_dir(spark, f"exports-{uuid.uuid4().hex}")
     summary = []
     for name, df in export_datasets(spark, root, "all").items():
@@ -278,11 +304,11 @@ def _write_exports(spark: SparkSession, root: str, fmt: str, out_dir: str | None
         file_name = f"{name}_{stamp}.{fmt}" if stamp else f"{name}.{fmt}"
         target = os.path.join(out_dir, file_name)
         if fmt == "csv":
-            _csv_ready(df).coalesce(1).write.mode("errorifexists").option("header", True).option(
+            _csv_ready(df).write.mode("errorifexists").option("header", True).option(
                 "escape", '"').option("nullValue", "").option("emptyValue", '""').csv(target)
             reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(target)
         else:
-            df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(target)
+            df.write.mode("errorifexists").option("ignoreNullFields", False).json(target)
             reader = spark.read.json(target)
         summary.append(reader.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("dataset"), F.lit(file_name).alias("file_name"), "row_count"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+#: Into how many partitions pages are dealt before their HTML is parsed. Unset, they are parsed where they were
+#: read, which suits inputs of many files; a single small file would keep all but a few cores idle.
+PARSE_PARTITIONS = "spark.salesgrid.parsePartitions"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "salesgrid") -> SparkSession:
     """A session with the defaults above; used by tests and local runs."""
@@ -25,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config(PARSE_PARTITIONS, str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -33,14 +39,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, setting a fresh local one only when none is set.
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
+    Where it is unset, a session on one machine gets a fresh folder; a cluster has no folder that all its
+    machines share by default, so there it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
+    if not current and not re.match(r"local(\[[^-]|$)", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="salesgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
