@@ -82,7 +82,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", row_id: str = "doc_
         return pa.StructArray.from_arrays(without_windows(texts, windows, lines), ["text", "lost"])
 
     same_place = F.col(row_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash"))
-    joined = docs.join(repeated.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"}), same_place, "left")
+    repeated = repeated.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
+    # What recurs grows with the corpus, so it is merged with the texts at every size and never broadcast.
+    joined = docs.join(repeated.hint("merge"), same_place, "left")
     return joined.withColumn("_rest", cut(F.col(text), F.col("_repeated"))).withColumns({
         text: F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.col("_rest.text")),
         "lines_removed": F.coalesce("_rest.lost", F.lit(0)),
