@@ -10,7 +10,7 @@ Texts with equal sets are one node throughout, however many copies there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,11 +22,12 @@ from salesgrid.llm.components import components
 from salesgrid.llm.tables import table, written
 from salesgrid.llm.text_bytes import distinct, mix, runs, shingle_hashes, word_hashes
 
-#: Hash functions, each giving two values, and values to a band. Sets that are 0.8 alike share none of the
-#: 24 bands with a chance of 3 in a million.
-FUNCTIONS, BAND = 48, 4
-#: How far below the wanted similarity the signatures may put a pair that is still confirmed exactly.
-SLACK = 0.22
+#: Hash functions, each giving two values; bands, and values to a band. Sets that are 0.8 alike share none of
+#: the bands with a chance of 3 in a million.
+FUNCTIONS, BANDS, BAND = 96, 24, 4
+#: How far below the wanted similarity the signatures may put a pair that is still confirmed exactly. They err
+#: by 0.037 on average for sets that are 0.8 alike.
+SLACK = 0.13
 
 SIGNATURE = "row long, n_shingles long, node long, bands array<long>, bits array<long>"
 
@@ -49,13 +50,13 @@ def min_max_values(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
     values = np.empty((len(at), 2 * FUNCTIONS), np.uint32)
     for i, (flip, factor) in enumerate(seeds.T):
         permuted = (hashes ^ flip) * (factor | np.uint32(1))
-        values[:, i] = np.minimum.reduceat(permuted, at)
-        values[:, FUNCTIONS + i] = np.maximum.reduceat(permuted, at)
+        values[:, 2 * i] = np.minimum.reduceat(permuted, at)
+        values[:, 2 * i + 1] = np.maximum.reduceat(permuted, at)
     return values
 
 
 def band_hashes(values: np.ndarray) -> np.ndarray:
-    bands = values.reshape(len(values), -1, BAND)
+    bands = values[:, : BANDS * BAND].reshape(len(values), BANDS, BAND)
     hashes = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
     for i in range(BAND):
         hashes = mix((hashes << np.uint64(1)) + hashes + bands[:, :, i])
@@ -101,7 +102,7 @@ def whole_sets(docs: DataFrame, length: int) -> DataFrame:
 
 
 def plausible(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the signatures allow the wanted similarity; they err by more than the slack once in 30,000 pairs."""
+    """Whether the signatures allow the wanted similarity."""
     longs = 2 * 2 * FUNCTIONS // 64
     differing = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(longs))
     return differing <= (1 - similarity + SLACK) * 64 * longs / 2
@@ -118,11 +119,19 @@ def bucket_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def strays(members: DataFrame, homes: DataFrame) -> DataFrame:
-    """Pairs that the leaders left open.
+def could_link(shared_a: Column, shared_b: Column, sizes: Column, similarity: Fraction) -> Column:
+    """Whether sets of ``sizes`` together can be alike enough if they have no more in common than either bound."""
+    p, q = similarity.numerator, similarity.denominator
+    return F.least(shared_a, shared_b) * (p + q) >= sizes * p
+
+
+def strays(members: DataFrame, nodes: DataFrame, homes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Pairs that the leaders left open, and the shingle sets of their nodes.
 
     Where a bucket still holds several components, every member outside the first one's component is paired
-    with all members of other components.
+    with the members of other components. Large groups of texts that are somewhat but not enough alike would
+    make this every pair of them. What keeps such texts apart is their own wording: shingles that no other
+    member has. They bound what a text can have in common with any other, which rules out almost all pairs.
     """
     at_home = written(
         members.join(homes, "node", "left").select("bucket", "node", "doc_id", F.coalesce("component", "node").alias("home")),
@@ -132,30 +141,42 @@ def strays(members: DataFrame, homes: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high"),
         F.min(F.struct("doc_id", "home")).alias("first"),
     ).where("n > 2 and low <> high").select("bucket", F.col("first.home").alias("main"))
-    left = at_home.join(mixed, "bucket").select("bucket", F.col("node").alias("a"), F.col("home").alias("home_a"), "main")
-    right = at_home.select("bucket", F.col("node").alias("b"), F.col("home").alias("home_b"))
-    return left.where("home_a <> main").join(right, "bucket").where("home_a <> home_b").select("a", "b")
-
+    mixed = written(at_home.join(mixed, "bucket").select("bucket", "node", "home", "main"), "mixed")
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, similarity: Fraction) -> DataFrame:
-    """Those of ``pairs`` whose whole shingle sets are alike enough."""
+    sets = written(sets_of(mixed.select("node").distinct()), "mixed-sets")
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
+        .groupBy("node").agg(F.count("*").alias("own"))
+    )
+    size = F.size("shingles")
+    bounds = sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
+    smallest_partner = F.col("size") * (1 + float(similarity))
+    bounds = written(bounds.where(could_link(F.col("shared"), F.col("shared"), smallest_partner - 1, similarity)), "bounds")
+    able = mixed.join(bounds.join(nodes.select("node", "bits"), "node"), "node")
+    columns = ("node", "home", "size", "shared", "bits")
+    left = able.where("home <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in columns))
+    right = able.select("bucket", *(F.col(c).alias(f"{c}_b") for c in columns))
+    can = could_link(F.col("shared_a"), F.col("shared_b"), F.col("size_a") + F.col("size_b"), similarity)
+    near = plausible(F.col("bits_a"), F.col("bits_b"), float(similarity))
+    pairs = left.join(right, "bucket").where((F.col("home_a") != F.col("home_b")) & can & near)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), sets
+
+
+def candidates(pairs: DataFrame, nodes: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each of ``pairs`` once, without those that the signatures rule out."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     bits = nodes.select("node", "bits")
-    pairs = written(
-        pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        .where(plausible(F.col("bits_a"), F.col("bits_b"), float(similarity))).select("a", "b"),
-        "pairs",
-    )
-    asked = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "doc_id")
-    asked = written(asked, "asked")
-    texts = docs.join(asked.select(F.col("doc_id").alias("row")).distinct(), "row", "left_semi")
-    sets = written(whole_sets(texts, length).join(asked.select("node"), "node", "left_semi"), "sets")
+    near = plausible(F.col("bits_a"), F.col("bits_b"), float(similarity))
+    paired = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
+    return written(paired.where(near).select("a", "b"), "pairs")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Those of ``pairs`` whose whole shingle sets are alike enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return (
-        pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .where(shared * similarity.denominator >= union * similarity.numerator).select("a", "b")
-    )
+    alike = could_link(shared, shared, F.size("set_a") + F.size("set_b"), similarity)
+    return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(alike).select("a", "b")
 
 
 def near_duplicates(
@@ -178,9 +199,17 @@ def near_duplicates(
         "nodes",
     )
     members = nodes.select("node", "doc_id", F.explode("bands").alias("bucket"))
-    links = written(confirmed(bucket_leaders(members), nodes, docs, length, similarity), "near-links")
-    more = confirmed(strays(members, components(links)), nodes, docs, length, similarity)
-    homes = components(links.union(more))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        wanted = written(nodes.join(wanted, "node").select("node", F.col("doc_id").alias("row")), "wanted")
+        texts = docs.join(wanted.select("row").distinct(), "row", "left_semi")
+        return whole_sets(texts, length).join(wanted, "node", "left_semi")
+
+    pairs = candidates(bucket_leaders(members), nodes, similarity)
+    sets = written(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "sets")
+    links = written(confirmed(pairs, sets, similarity), "near-links")
+    pairs, sets = strays(members, nodes, components(links), sets_of, similarity)
+    homes = components(links.union(confirmed(candidates(pairs, nodes, similarity), sets, similarity)))
 
     at_home = nodes.join(homes, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = at_home.groupBy("component").agg(F.min("doc_id").alias("component_id"))
