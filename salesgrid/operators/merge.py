@@ -46,12 +46,6 @@ def upsert(
     return merged.select(*out)
 
 
-def merge_into(target: DataFrame | None, updates: DataFrame, key, values, order, insert_only=()) -> DataFrame:
-    """Upsert ``updates`` into an existing ``target`` that carries the same order columns."""
-    rows = updates if target is None else target.unionByName(updates, allowMissingColumns=True)
-    return upsert(rows, key, values, order, insert_only)
-
-
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Whole rows, one per ``key`` (the greatest by ``order``); rows with a null key part all stay."""
     has_null = F.lit(False)

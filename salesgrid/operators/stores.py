@@ -63,33 +63,3 @@ def merge_commentary(rows: DataFrame) -> DataFrame:
         values=["report_date", "commentary", "source_url", "scrape_run_id"],
         order=["fetched_at", "page_id", "section_idx"],
     ).select(*COMMENTARY_COLUMNS)
-
-
-# Winning rows with their order columns, so a stored table can take later facts exactly.
-MAKE_ORDER = ["fetched_at", "page_id", "section_idx", "table_idx", "row_idx", "col_idx"]
-TYPE_ORDER = ["fetched_at", "page_id", "section_idx", "table_idx", "row_idx"]
-COMMENTARY_ORDER = ["fetched_at", "page_id", "section_idx"]
-MAKE_VALUES = ["units_sold", "market_share", "units_sold_prev_year", "yoy_pct", "source_url", "run_id"]
-TYPE_VALUES = ["units_sold", "units_sold_prev_year", "yoy_pct", "source_url", "run_id"]
-COMMENTARY_VALUES = ["report_date", "commentary", "source_url", "run_id"]
-
-
-def merge_state(state: DataFrame | None, facts: DataFrame, key: list[str], values: list[str],
-                order: list[str]) -> DataFrame:
-    """Winners per key of ``state`` plus ``facts``, keeping the order columns for the next merge."""
-    cols = key + values + order
-    rows = facts.select(*cols) if state is None else state.select(*cols).unionByName(facts.select(*cols))
-    merged = upsert(rows, key=key, values=values + order, order=order)
-    return merged.select(*cols)
-
-
-def make_sales_from_state(state: DataFrame) -> DataFrame:
-    return merge_make_sales(state)
-
-
-def type_sales_from_state(state: DataFrame) -> DataFrame:
-    return merge_type_sales(state)
-
-
-def commentary_from_state(state: DataFrame) -> DataFrame:
-    return merge_commentary(state)

@@ -271,17 +271,18 @@ def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
     return ArticleWork(spark, root).stored_articles.select(*ARTICLE_COLUMNS)
 
 
-def stream_article_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored articles kept current by reading article pages as a stream (state under the checkpoint folder)."""
+def stream_article_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stored articles after reading the article pages that have landed since the last call.
+
+    ``state_dir`` keeps what was read; without one, everything is read anew into a fresh folder.
+    """
     import uuid
 
     from salesgrid.session import shared_dir
-    from salesgrid.streaming.articles import current_articles
     from salesgrid.streaming.articles import stream_article_pages as run_stream
 
-    state = shared_dir(spark, f"article-stream-{uuid.uuid4().hex}")
-    run_stream(spark, root, state)
-    return current_articles(spark, root, state)
+    state_dir = state_dir or shared_dir(spark, f"article-stream-{uuid.uuid4().hex}")
+    return run_stream(spark, root, state_dir).stored_articles.select(*ARTICLE_COLUMNS)
 
 
 def image_model_extraction(spark: SparkSession, root: str, extractor=None, out_dir: str | None = None) -> DataFrame:

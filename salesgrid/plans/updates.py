@@ -23,7 +23,7 @@ from salesgrid.operators import stores
 from salesgrid.operators.sequence import global_sequence
 from salesgrid.plans.articles import ArticleWork
 from salesgrid.plans.files import PublicationLoad
-from salesgrid.session import shared_dir
+from salesgrid.session import cut_lineage, shared_dir
 from salesgrid.sources.landing import Landing
 
 REPORT_BASE = "https://flash.autostat-sample.test/en/statistics/flash-sales/new-vehicle-sales-by-month"
@@ -34,42 +34,45 @@ HISTORICAL_YEARS = list(range(2005, 2019))
 
 # ---------------------------------------------------------------- incremental report ingest
 
-class ReportIngest:
-    """Report pages loaded run by run, skipping a run whose batch equals the last recorded batch.
+def decide_runs(report_pages: DataFrame, run_events: DataFrame, skip_unchanged: bool = True) -> DataFrame:
+    """Each run of ``report_pages`` with its ``first_fetch``, ``content_hash`` and whether it is ``skipped``.
 
-    Runs are ordered by their earliest fetch. The hash in force before a run is the
-    most recent of: the previous run's batch fingerprint (a processed run records it;
-    a skipped run had the same one), and the hash of a completed ``reports`` run in
-    the ledger that finished before this run started. That makes each skip decision
-    a comparison with the preceding event, with no sequential loop.
+    A run is skipped when its batch equals the last recorded one. Runs are ordered by
+    their earliest fetch. The hash in force before a run is the most recent of: the
+    previous run's batch fingerprint (a processed run records it; a skipped run had the
+    same one), and the hash of a completed ``reports`` run in the ledger that finished
+    before this run started. That makes each decision a comparison with the preceding
+    event, with no sequential loop.
     """
+    pages = report_pages.filter(F.col("html").isNotNull())
+    starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    runs = starts.join(Ru.batch_fingerprint(pages), "run_id")
+    if not skip_unchanged:
+        return runs.withColumn("skipped", F.lit(False))
+    runs = cut_lineage(runs)
+    ledger = Ru.run_ledger(run_events).filter(
+        (F.col("source") == "reports") & (F.col("status") == "completed") & F.col("content_hash").isNotNull())
+    events = runs.select(F.col("first_fetch").alias("t"), F.lit(1).alias("kind"), "run_id", "content_hash").unionByName(
+        ledger.select(F.col("completed_at").alias("t"), F.lit(0).alias("kind"), "run_id", "content_hash"))
+    ordered = global_sequence(events.filter(F.col("t").isNotNull()), ["t", "kind", "run_id"], "_seq")
+    prev = ordered.select((F.col("_seq") + 1).alias("_seq"), F.col("content_hash").alias("prev_hash"))
+    decided = ordered.filter(F.col("kind") == 1).join(prev, "_seq", "left").select(
+        "run_id", (F.col("prev_hash") == F.col("content_hash")).alias("skipped"))
+    return runs.join(decided, "run_id", "left").withColumn("skipped", F.coalesce("skipped", F.lit(False)))
+
+
+def without_skipped(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``rows`` of the runs that are loaded; skipped runs are the rare case, so the small side can be broadcast."""
+    return rows.join(runs.filter(F.col("skipped")).select("run_id"), "run_id", "left_anti")
+
+
+class ReportIngest:
+    """Report pages loaded run by run, without the runs that repeat the batch before them."""
 
-    def __init__(self, spark: SparkSession, root: str, skip_unchanged: bool = True,
-                 report_pages: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, skip_unchanged: bool = True):
         landing = Landing(spark, root)
-        source = landing.report_pages if report_pages is None else report_pages
-        pages = source.filter(F.col("html").isNotNull())
-        fingerprints = Ru.batch_fingerprint(pages)
-        starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
-        runs = starts.join(fingerprints, "run_id")
-        if skip_unchanged:
-            ledger = Ru.run_ledger(landing.run_events).filter(
-                (F.col("source") == "reports") & (F.col("status") == "completed") & F.col("content_hash").isNotNull())
-            events = runs.select(F.col("first_fetch").alias("t"), F.lit(1).alias("kind"), "run_id",
-                                 "content_hash").unionByName(
-                ledger.select(F.col("completed_at").alias("t"), F.lit(0).alias("kind"), "run_id", "content_hash"))
-            ordered = global_sequence(events.filter(F.col("t").isNotNull()), ["t", "kind", "run_id"], "_seq")
-            prev = ordered.select((F.col("_seq") + 1).alias("_seq"), F.col("content_hash").alias("prev_hash"))
-            decided = ordered.filter(F.col("kind") == 1).join(prev, "_seq", "left").select(
-                "run_id", (F.col("prev_hash") == F.col("content_hash")).alias("skipped"))
-            runs = runs.join(decided, "run_id", "left").withColumn("skipped", F.coalesce("skipped", F.lit(False)))
-        else:
-            runs = runs.withColumn("skipped", F.lit(False))
-        self.runs = runs
-        # Skipped runs are the rare case: an anti join against them lets adaptive execution broadcast
-        # the (runtime-measured) small side instead of shuffling page HTML by run.
-        loaded = source.join(runs.filter(F.col("skipped")).select("run_id"), "run_id", "left_anti")
-        self.docs = R.ReportDocs(loaded)
+        self.runs = decide_runs(landing.report_pages, landing.run_events, skip_unchanged)
+        self.docs = R.ReportDocs(without_skipped(landing.report_pages, self.runs))
         self.make_sales = stores.merge_make_sales(R.make_facts_rows(self.docs))
         self.type_sales = stores.merge_type_sales(R.type_facts_rows(self.docs))
         self.commentary = stores.merge_commentary(R.commentary_rows(self.docs))
@@ -328,9 +331,13 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None, stam
     return _write_exports(spark, root, "json", out_dir, stamp)
 
 
-def stream_report_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored make sales after reading report pages as a stream (state kept under the checkpoint folder)."""
-    from salesgrid.streaming.reports import stream_report_pages as run_stream
+def stream_report_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stored make sales after reading the report pages that have landed since the last call.
+
+    ``state_dir`` keeps what was read; without one, everything is read anew into a fresh folder.
+    """
+    from salesgrid.streaming.reports import stored_tables, stream_report_pages as run_stream
 
-    state = shared_dir(spark, f"report-stream-{uuid.uuid4().hex}")
-    return run_stream(spark, root, state).select(*stores.MAKE_SALES_COLUMNS)
+    state_dir = state_dir or shared_dir(spark, f"report-stream-{uuid.uuid4().hex}")
+    run_stream(spark, root, state_dir)
+    return stored_tables(spark, root, state_dir)["make_sales"].select(*stores.MAKE_SALES_COLUMNS)

@@ -81,6 +81,19 @@ RUN_EVENTS = T.StructType([
     T.StructField("content_hash", T.StringType()),
 ])
 
+STORED_MAKE_SALES = T.StructType([
+    T.StructField("stored_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("make", T.StringType()),
+    T.StructField("units_sold", T.LongType()),
+    T.StructField("market_share", T.DoubleType()),
+    T.StructField("units_sold_prev_year", T.LongType()),
+    T.StructField("yoy_pct", T.DoubleType()),
+    T.StructField("source_url", T.StringType()),
+    T.StructField("scrape_run_id", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "report_pages": REPORT_PAGES,
     "listing_pages": LISTING_PAGES,
@@ -90,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pdf_tables": PDF_TABLES,
     "pdf_page_texts": PDF_PAGE_TEXTS,
     "run_events": RUN_EVENTS,
+    "stored_make_sales": STORED_MAKE_SALES,
 }
 
 
