@@ -153,13 +153,15 @@ def strays(members: DataFrame, nodes: DataFrame, homes: DataFrame, sets_of: Call
     bounds = sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
     smallest_partner = F.col("size") * (1 + float(similarity))
     bounds = written(bounds.where(could_link(F.col("shared"), F.col("shared"), smallest_partner - 1, similarity)), "bounds")
-    able = mixed.join(bounds.join(nodes.select("node", "bits"), "node"), "node")
-    columns = ("node", "home", "size", "shared", "bits")
+    able = mixed.join(bounds.join(nodes.select("node", "bits", "bands"), "node"), "node")
+    columns = ("node", "home", "size", "shared", "bits", "bands")
     left = able.where("home <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in columns))
     right = able.select("bucket", *(F.col(c).alias(f"{c}_b") for c in columns))
     can = could_link(F.col("shared_a"), F.col("shared_b"), F.col("size_a") + F.col("size_b"), similarity)
     near = plausible(F.col("bits_a"), F.col("bits_b"), float(similarity))
-    pairs = left.join(right, "bucket").where((F.col("home_a") != F.col("home_b")) & can & near)
+    # A pair that shares several buckets is taken from the first of them.
+    once = F.get(F.array_intersect("bands_a", "bands_b"), 0) == F.col("bucket")
+    pairs = left.join(right, "bucket").where((F.col("home_a") != F.col("home_b")) & can & near & once)
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), sets
 
 
