@@ -16,10 +16,10 @@ SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 BASE = 0x9E3779B97F4A7C15
 #: Bytes whose word hashes are worked out at a time, so that the 8-byte intermediates stay small.
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 
 
-def runs(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def runs(column: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Whole texts of about ``limit`` bytes together: their rows, their bytes and where each text begins.
 
     Nulls count as empty texts. A text longer than the limit makes a run of its own.
