@@ -3,10 +3,13 @@
 Every three consecutive lines of a document are hashed together. Where a window has occurred before, all
 its lines go; overlapping windows thereby remove a passage of any length as a whole. Every line that goes
 has an equal one that stays.
+
+Sentences count as lines of their own, since many texts hold a whole paragraph, or all they have, on one line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +21,24 @@ from salesgrid.llm.tables import table, written
 from salesgrid.llm.text_bytes import BASE, mix, runs, span_hashes, spans
 
 LINE_ENDS = np.isin(np.arange(256), [10, 13])
+#: What ends a sentence, with closing quotes and brackets, and the space up to the next one.
+SENTENCE_END = re.compile(
+    """(?:(?:\\.|!|\\?|…|؟|۔|।)(?:"|'|\\)|\\]|»|”|“|’)*(?=[ \\t])|(?:。|！|？)(?:」|』|”|’|）)*)([ \\t]*)""".encode()
+)
+#: Bytes of the shortest window within which sentences end; so initials and abbreviations alone are no passage.
+LEAST = 24
+
+
+def line_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines and sentences of all texts of a run begin and end, and the number of the line each is on."""
+    starts, ends = spans(data, at, LINE_ENDS)
+    raw, texts = data.tobytes(), zip(at[:-1].tolist(), at[1:].tolist(), strict=True)
+    gaps = [gap.span(1) for begin, stop in texts for gap in SENTENCE_END.finditer(raw, begin, stop)]
+    end, start = np.array(gaps, np.int64).reshape(-1, 2).T
+    line = np.searchsorted(starts, start, side="right") - 1
+    within = (starts[line] < end) & (start < ends[line])
+    all_starts = np.sort(np.concatenate([starts, start[within]]))
+    return all_starts, np.sort(np.concatenate([ends, end[within]])), np.searchsorted(starts, all_starts, side="right")
 
 
 def window_hashes(docs: DataFrame, lines: int) -> DataFrame:
@@ -26,13 +47,15 @@ def window_hashes(docs: DataFrame, lines: int) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, at in runs(batch.column(2)):
-                starts, ends = spans(data, at, LINE_ENDS)
+                starts, ends, line = line_spans(data, at)
                 hashes, first = span_hashes(data, starts, ends), np.searchsorted(starts, at)
                 counts = np.maximum(np.diff(first) - lines + 1, 0)
                 number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                begin = np.repeat(first[:-1], counts) + number
+                begin, row = np.repeat(first[:-1], counts) + number, rows.start + np.repeat(np.arange(len(counts)), counts)
+                last = begin + lines - 1
+                counted = (ends[last] - starts[begin] >= LEAST) | (line[last] - line[begin] == lines - 1)
+                begin, number, row = begin[counted], number[counted], pa.array(row[counted])
                 windows = sum((hashes[begin + i] * np.uint64(pow(BASE, i + 1, 2**64)) for i in range(lines)), np.uint64(0))
-                row = pa.array(rows.start + np.repeat(np.arange(len(counts)), counts))
                 columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(number, pa.int32())]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(mix(windows).view(np.int64))], ["id", "text_hash", "at", "window"])
 
@@ -48,14 +71,18 @@ def without_windows(texts: pa.Array, repeated: pa.Array, lines: int) -> tuple[pa
             lost.append(None)
             continue
         data, windows = np.frombuffer(text.as_py().encode(), np.uint8), np.array(windows.as_py())
-        starts, ends = spans(data, np.array([0, len(data)]), LINE_ENDS)
+        starts, ends, _ = line_spans(data, np.array([0, len(data)]))
         covered = np.zeros(len(starts) + 1, np.int64)
         np.add.at(covered, windows, 1)
         np.add.at(covered, windows + lines, -1)
         gone = np.cumsum(covered)[:-1] > 0
         following = np.append(starts[1:], len(data))
         stays = np.ones(len(data), bool)
-        for start, end in zip(starts[gone], following[gone], strict=True):
+        for first, last in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2) - [0, 1]:
+            start, end = starts[first], following[last]
+            # What follows a passage that began within a line stays on a line of its own.
+            if first and not LINE_ENDS[data[ends[first - 1]: start]].any() and LINE_ENDS[data[ends[last]: end]].any():
+                start, end = ends[first - 1], ends[last]
             stays[start:end] = False
         kept.append(data[stays].tobytes().decode())
         lost.append(int(gone.sum()))
@@ -66,8 +93,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", row_id: str = "doc_
     """``docs`` with every repeated passage of at least ``lines`` lines cut from ``text`` but for its first place.
 
     Adds ``lines_removed``, replacing a column of that name. Places are ordered by id, then by position. Lines
-    end at line feeds or carriage returns; empty ones don't count and go with the passage around them. Texts
-    that are null or have fewer lines stay as they are. Rows equal in id and text are one place and stay
+    end at line feeds, carriage returns and the ends of sentences; empty ones don't count and go with the
+    passage around them. Passages within which sentences end have ``LEAST`` bytes or more. Texts that are null or have fewer lines stay as they are. Rows equal in id and text are one place and stay
     alike. An empty table gives an empty result.
     """
     places = docs.select(F.col(row_id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))

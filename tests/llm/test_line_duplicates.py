@@ -44,3 +44,19 @@ def test_a_very_long_text(spark):
     text = "\n".join(str(i) for i in range(200_000))
     out = {r.doc_id: r for r in cleaned(spark, [(1, text), (2, text + "\nmore")])}
     assert out[1].text == text and out[2].text == "more"
+
+
+def test_a_passage_on_one_line(spark):
+    passage = " ".join(" ".join(f"w{i}x{j}" for j in range(12)) + "." for i in range(5))
+    texts = [passage, f"Own start here. {passage}\nOwn end.", f"Another one! {passage} And its end."]
+    out = {r.doc_id: (r.text, r.lines_removed) for r in cleaned(spark, list(enumerate(texts)))}
+    assert out == {0: (passage, 0), 1: ("Own start here.\nOwn end.", 5), 2: ("Another one! And its end.", 5)}
+
+
+def test_sentence_ends(spark):
+    quoted = '"Is the first one asked aloud?" The second has 3.14 and a.b.c in it. “A third is quoted!” '
+    unspaced = "这是第一个完整的句子。这是第二个完整的句子！这是第三个完整的句子？"
+    initials = "J. R. R. "
+    texts = [quoted + "Alpha", quoted + "Beta", unspaced + "甲", unspaced + "乙", initials + "Gamma", initials + "Delta", "1.2.3.4.5", "1.2.3.4.5"]
+    out = {r.doc_id: r.text for r in cleaned(spark, list(enumerate(texts)))}
+    assert [out[i] for i in range(8)] == [texts[0], "Beta", texts[2], "乙", *texts[4:]]
