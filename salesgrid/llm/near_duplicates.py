@@ -26,8 +26,8 @@ from salesgrid.llm.text_bytes import distinct, mix, runs, shingle_hashes, word_h
 #: the bands with a chance of 3 in a million.
 FUNCTIONS, BANDS, BAND = 96, 24, 4
 #: How far below the wanted similarity the signatures may put a pair that is still confirmed exactly. They err
-#: by 0.037 on average for sets that are 0.8 alike.
-SLACK = 0.13
+#: by 0.037 on average for sets that are 0.8 alike, and by more than this with a chance of 1 in a million.
+SLACK = 0.2
 
 SIGNATURE = "row long, n_shingles long, node long, bands array<long>, bits array<long>"
 

@@ -67,3 +67,10 @@ def test_lower_similarity_links_more(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g x y z")], "doc_id long, text string")
     assert near_duplicates(docs, length=1, similarity=Fraction(9, 10)).where("kept").count() == 2
     assert near_duplicates(docs, length=1, similarity=Fraction(6, 10)).where("kept").count() == 1
+
+
+def test_links_whose_signatures_differ_much(spark):
+    """Pairs of exactly the wanted similarity whose signatures make them look less alike than most such pairs."""
+    words = {i: [f"w{i}x{j}" for j in range(50)] for i in (4680, 6180, 7652, 7798, 8146, 10251)}
+    rows = [row for i, w in words.items() for row in ((i, " ".join(w[:45])), (i + 100_000, " ".join(w[5:])))]
+    assert {r.doc_id: r.component_id for r in found(spark, rows, length=1)} == {i: i % 100_000 for i, _ in rows}
