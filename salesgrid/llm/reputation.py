@@ -34,6 +34,19 @@ RULES = (
 #: Words that mark an address as advertising, gambling, adult or spam.
 SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
 
+#: Suffixes of two labels under which anyone can register a name: the common ones of the public suffix list.
+TWO_LABEL_SUFFIXES = tuple(
+    f"{label}.{country}"
+    for country, labels in {
+        "ar": "com gob org", "au": "com edu gov id net org", "br": "com edu gov net org", "cn": "com edu gov net org",
+        "hk": "com edu gov org", "id": "ac co go or", "il": "ac co gov org", "in": "ac co gov net org",
+        "jp": "ac co go ne or", "kr": "ac co go or", "mx": "com edu gob org", "my": "com edu gov org",
+        "nz": "ac co govt net org", "sg": "com edu gov org", "th": "ac co go or", "tr": "com edu gov org",
+        "tw": "com edu gov org", "ua": "com gov org", "uk": "ac co gov ltd me net org plc", "za": "ac co gov org",
+    }.items()
+    for label in labels.split()
+)
+
 LEVELS = ("_host", "_domain", "_suffix")
 
 
@@ -48,6 +61,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def last_labels(host: Column, more: int) -> Column:
+    """The public suffix of ``host`` with ``more`` labels before it."""
+    long = F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES)
+    return F.when(long, F.substring_index(host, ".", -2 - more)).otherwise(F.substring_index(host, ".", -1 - more))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of its name and verdict; null if none fits."""
     chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -83,8 +102,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """
     hosts = written(
         outcomes.groupBy("_host").agg(F.count("*").alias("_n"), F.sum("_bad").alias("_bad"))
-        .withColumn("_domain", F.substring_index("_host", ".", -2))
-        .withColumn("_suffix", F.substring_index("_host", ".", -1)),
+        .withColumn("_domain", last_labels(F.col("_host"), 1))
+        .withColumn("_suffix", last_labels(F.col("_host"), 0)),
         "hosts",
     )
     pages, bad = hosts.agg(F.sum("_n"), F.sum("_bad")).first()

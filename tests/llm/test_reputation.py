@@ -33,6 +33,13 @@ def test_a_small_host_is_judged_by_its_domain(spark):
     assert all(r.verdict == "allow" for r in out.values() if r.host == "h3.good.com")
 
 
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    urls = [f"http://h{i}.{site}.co.uk/{j}" for site in ("bad", "good") for i in range(20) for j in range(10)]
+    out = judged(spark, [*urls, "http://new.bad.co.uk/bad", "http://new.good.co.uk/bad"], F.col("url").rlike("bad[.]co[.]uk/[1-9]|/bad"), rules=())
+    rate = {r.host: r.bad_rate for r in out.values()}
+    assert rate["new.bad.co.uk"] > 0.8 > rate["new.good.co.uk"]
+
+
 def test_unlabelled_and_empty_tables(spark):
     assert judged(spark, ["http://a.com/"], F.lit(None).cast("boolean"), rules=[Rule("com", "/", "block")])[0].rule == "com/"
     assert judged(spark, ["http://a.com/"], F.lit(None).cast("boolean"), rules=())[0].verdict == "allow"
