@@ -9,14 +9,14 @@ would leave, and align only those.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm.tables import table
+from salesgrid.llm.tables import table, written
 from salesgrid.llm.text_bytes import BASE, SPACE, runs
 
 #: Bytes of a q-gram; they fill one 64-bit number.
@@ -25,6 +25,8 @@ Q = 8
 SIEVE_BITS = 20
 #: Every kind of white space as a space; positions stay.
 PLAIN = np.where(SPACE, ord(" "), np.arange(256)).astype(np.uint8)
+#: Letters and digits that make up words with their neighbours.
+WORD = np.array([chr(i).isascii() and chr(i).isalnum() for i in range(256)])
 #: Positions looked at together, so that the 8-byte numbers stay small.
 WINDOW = 1 << 16
 
@@ -98,6 +100,29 @@ class Passages:
             yield key[band] // bands // len(self.ids), owner[band], low, low + 2 * width - 1
 
 
+class ShortPassages:
+    """Passages shorter than a q-gram, which are matched exactly, as whole words."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        self.ids, self.by_size = ids, {}
+        for i, text in enumerate(texts):
+            plain = PLAIN[np.frombuffer(text.encode(), np.uint8)].tobytes()
+            self.by_size.setdefault(len(plain), {}).setdefault(int.from_bytes(plain, "little"), []).append(i)
+
+    def places(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, passage and the byte after it for every place."""
+        for start in range(0, len(data), WINDOW):
+            codes = grams(np.append(data[start: start + WINDOW + Q - 1], np.zeros(Q, np.uint8)))[: min(WINDOW, len(data) - start)]
+            for size, wanted in self.by_size.items():
+                some = codes & np.uint64(2 ** (8 * size) - 1)
+                for place in np.flatnonzero(np.isin(some, np.array(list(wanted), np.uint64))).tolist():
+                    begin, end = start + place, start + place + size
+                    text = int(np.searchsorted(at, begin, side="right")) - 1
+                    joined = (begin > at[text] and WORD[data[begin - 1]] and WORD[data[begin]]) or (end < at[text + 1] and WORD[data[end - 1]] and WORD[data[end]])
+                    if end <= at[text + 1] and not joined:
+                        yield from ((text, i, end - int(at[text])) for i in wanted[int(some[place])])
+
+
 def fewest_edits(passage: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int]:
     """Edits that turn the passage into some stretch of ``text``, if within budget, and where that stretch ends.
 
@@ -118,25 +143,33 @@ def fewest_edits(passage: np.ndarray, text: np.ndarray, budget: int) -> tuple[in
     return int(costs[best]), min(len(passage) + best - budget, len(text))
 
 
-def find_passages(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Matches in ``docs`` (``id``, ``text``): ``item_id``, the ``edits`` and the byte at which the passage ends."""
+def find_passages(docs: DataFrame, items: list[tuple[int, str]], edits: float) -> DataFrame:
+    """Matches of ``items`` in ``docs`` (``id``, ``text``): ``item_id``, the ``edits`` and the byte at which the passage ends."""
+    long, short = ([item for item in items if (len(item[1].encode()) >= Q) == wanted] for wanted in (True, False))
+    passages = Passages(*zip(*long, strict=True), edits) if long else None
+    words = ShortPassages(*zip(*short, strict=True)) if short else None
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple[int, int]] = {}
+
+            def match(row: int, item: int, edits: int, end: int) -> None:
+                best[row, item] = min(best.get((row, item), (edits, end)), (edits, end))
+
             for rows, data, at in runs(batch.column(1)):
                 data = PLAIN[data]
-                for text, owner, low, high in passages.regions(data, at):
+                for text, owner, end in words.places(data, at) if words else ():
+                    match(rows.start + text, words.ids[owner], 0, end)
+                for text, owner, low, high in passages.regions(data, at) if passages else ():
                     passage, own = passages.texts[owner], data[at[text]: at[text + 1]]
                     budget = int(passages.budget[owner])
                     start = max(0, low - budget)
                     edits, end = fewest_edits(passage, own[start: high + budget + len(passage)], budget)
-                    key = (rows.start + text, owner)
                     if edits <= budget:
-                        best[key] = min(best.get(key, (edits, start + end)), (edits, start + end))
-            row, owner = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
+                        match(rows.start + int(text), int(passages.ids[owner]), edits, start + end)
+            row, item = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
             edits, end = ([v[i] for v in best.values()] for i in (0, 1))
-            columns = [batch.column(0).take(pa.array(row)), pa.array(passages.ids[owner]), pa.array(edits, pa.int32()), pa.array(end, pa.int64())]
+            columns = [batch.column(0).take(pa.array(row)), pa.array(item), pa.array(edits, pa.int32()), pa.array(end, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "item_id", "edits", "ends_at"])
 
     return docs.mapInArrow(find, "id long, item_id long, edits int, ends_at long")
@@ -148,23 +181,19 @@ def contaminated(
     """One row for every document and benchmark passage in it: id, ``item_id``, ``edits`` and ``ends_at``.
 
     ``benchmark`` has ``item_id`` and ``text``. A passage may differ by ``edits`` per byte, in letter case
-    and in the kind of white space. ``ends_at`` counts UTF-8 bytes of the text in lower case. Null texts match nothing, and neither do
-    passages that are null or shorter than a q-gram. Repeated rows match each for themselves. The benchmark is
-    searched for in blocks of ``block`` passages, which bounds what each task holds, with one pass over the
-    documents per block.
+    and in the kind of white space. Passages shorter than a q-gram must stand in the text exactly, and as whole words.
+    ``ends_at`` counts UTF-8 bytes of the text in lower case. Null texts match nothing, and neither do passages that
+    are null or blank. Repeated rows match each for themselves; passages that share an id count once.
+
+    The benchmark is searched for in blocks of ``block`` passages, with one pass over the documents per block. Its
+    matches are written before the next block is read, so the driver and the tasks hold one block at a time.
     """
     docs = docs.where(F.col(text).isNotNull()).select(F.col(row_id).cast("long").alias("id"), F.lower(text).alias("text"))
-    found, ids, texts = [], [], []
-    for item in benchmark.where(F.octet_length("text") >= Q).select("item_id", F.lower("text").alias("text")).toLocalIterator():
-        ids.append(item.item_id)
-        texts.append(item.text)
-        if len(ids) == block:
-            found.append(find_passages(docs, Passages(ids, texts, edits)))
-            ids, texts = [], []
-    if ids:
-        found.append(find_passages(docs, Passages(ids, texts, edits)))
-    nothing = docs.sparkSession.createDataFrame([], "id long, item_id long, edits int, ends_at long")
-    return reduce(DataFrame.union, found, nothing).withColumnRenamed("id", row_id)
+    items = benchmark.where("trim(text) <> ''").select(F.col("item_id").cast("long"), F.lower("text")).toLocalIterator()
+    found = docs.sparkSession.createDataFrame([], "id long, item_id long, edits int, ends_at long")
+    while some := [tuple(item) for item in islice(items, block)]:
+        found = found.union(written(find_passages(docs, some, edits), "passages-found"))
+    return found.withColumnRenamed("id", row_id)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm.tables import table, written
+from salesgrid.llm.tables import look_up, table, written
 from salesgrid.llm.text_bytes import BASE, mix, runs, span_hashes, spans
 
 LINE_ENDS = np.isin(np.arange(256), [10, 13])
@@ -25,8 +25,6 @@ LINE_ENDS = np.isin(np.arange(256), [10, 13])
 SENTENCE_END = re.compile(
     """(?:(?:\\.|!|\\?|…|؟|۔|।)(?:"|'|\\)|\\]|»|”|“|’)*(?=[ \\t])|(?:。|！|？)(?:」|』|”|’|）)*)([ \\t]*)""".encode()
 )
-#: Bytes of the shortest window within which sentences end; so initials and abbreviations alone are no passage.
-LEAST = 24
 
 
 def line_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,8 +39,11 @@ def line_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return all_starts, np.sort(np.concatenate([ends, end[within]])), np.searchsorted(starts, all_starts, side="right")
 
 
-def window_hashes(docs: DataFrame, lines: int) -> DataFrame:
-    """Hashes of every ``lines`` consecutive lines of ``docs`` (``id``, ``text_hash``, ``text``), numbered in ``at``."""
+def window_hashes(docs: DataFrame, lines: int, least: int) -> DataFrame:
+    """Hashes of every ``lines`` consecutive lines of ``docs`` (``id``, ``text_hash``, ``text``), numbered in ``at``.
+
+    Windows within which sentences end are left out if they have fewer than ``least`` bytes.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +54,7 @@ def window_hashes(docs: DataFrame, lines: int) -> DataFrame:
                 number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 begin, row = np.repeat(first[:-1], counts) + number, rows.start + np.repeat(np.arange(len(counts)), counts)
                 last = begin + lines - 1
-                counted = (ends[last] - starts[begin] >= LEAST) | (line[last] - line[begin] == lines - 1)
+                counted = (ends[last] - starts[begin] >= least) | (line[last] - line[begin] == lines - 1)
                 begin, number, row = begin[counted], number[counted], pa.array(row[counted])
                 windows = sum((hashes[begin + i] * np.uint64(pow(BASE, i + 1, 2**64)) for i in range(lines)), np.uint64(0))
                 columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(number, pa.int32())]
@@ -89,33 +90,40 @@ def without_windows(texts: pa.Array, repeated: pa.Array, lines: int) -> tuple[pa
     return pa.array(kept, pa.string()), pa.array(lost, pa.int32())
 
 
-def drop_repeated_lines(docs: DataFrame, text: str = "text", row_id: str = "doc_id", lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text: str = "text", row_id: str = "doc_id", lines: int = 3, least: int = 24) -> DataFrame:
     """``docs`` with every repeated passage of at least ``lines`` lines cut from ``text`` but for its first place.
 
     Adds ``lines_removed``, replacing a column of that name. Places are ordered by id, then by position. Lines
     end at line feeds, carriage returns and the ends of sentences; empty ones don't count and go with the
-    passage around them. Passages within which sentences end have ``LEAST`` bytes or more. Texts that are null or have fewer lines stay as they are. Rows equal in id and text are one place and stay
-    alike. An empty table gives an empty result.
+    passage around them. Passages within which sentences end count from ``least`` bytes on, so that initials and
+    abbreviations alone are none; with 0 every repeated passage goes. Texts that are null or have fewer lines stay as
+    they are. Rows equal in id and text are one place and stay alike. An empty table gives an empty result.
     """
     places = docs.select(F.col(row_id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    windows = written(window_hashes(places.where("text is not null"), lines), "windows")
+    windows = written(window_hashes(places.where("text is not null"), lines, least), "windows")
     place = F.struct("id", "text_hash", "at")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = windows.join(first.select("window", "first"), "window").where(place > F.col("first"))
-    repeated = written(later.groupBy("id", "text_hash").agg(F.collect_set("at").alias("_repeated")), "repeated")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+    first = written(first.where("first <> last").drop("last"), "first-places")
+    later = look_up(windows, first, ["window"], "n").where(place > F.col("first"))
+    repeated = written(later.groupBy("id", "text_hash").agg(F.collect_set("at").alias("repeated")), "repeated")
 
     @F.arrow_udf("struct<text:string,lost:int>")
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(without_windows(texts, windows, lines), ["text", "lost"])
 
-    same_place = F.col(row_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash"))
-    repeated = repeated.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
+    # All columns of the documents travel as one, so none of their names can clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(row_id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"))
+    repeated = repeated.withColumnsRenamed({"id": "in_id", "text_hash": "in_hash"})
+    same_place = F.col("id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_hash"))
     # What recurs grows with the corpus, so it is merged with the texts at every size and never broadcast.
-    joined = docs.join(repeated.hint("merge"), same_place, "left")
-    return joined.withColumn("_rest", cut(F.col(text), F.col("_repeated"))).withColumns({
-        text: F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.col("_rest.text")),
-        "lines_removed": F.coalesce("_rest.lost", F.lit(0)),
-    }).drop("_rest", "_repeated", "_id", "_text_hash")
+    joined = rows.join(repeated.hint("merge"), same_place, "left")
+    whole = F.col("row").getField(text)
+    joined = joined.withColumn("rest", cut(whole, F.col("repeated")))
+    return joined.select(
+        *(F.col("row").getField(c).alias(c) for c in docs.columns if c not in (text, "lines_removed")),
+        F.when(F.col("repeated").isNull(), whole).otherwise(F.col("rest.text")).alias(text),
+        F.coalesce("rest.lost", F.lit(0)).alias("lines_removed"),
+    ).select(*(c for c in docs.columns if c != "lines_removed"), "lines_removed")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,8 @@ LENGTHS = (1024, 2048, 4096)
 #: How the vocabulary's texts are parted before their bytes are merged into tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-PACKED = "doc_id long, piece int, first_token long, tokens int, sequence long, sequence_length int, offset int"
+PIECES = "doc_id long, piece int, first_token long, token_ids array<int>"
+PLACES = "number long, sequence long, sequence_length int, offset int"
 
 
 @lru_cache(maxsize=1)
@@ -68,16 +69,20 @@ def best_fit(tokens: np.ndarray, lengths: Sequence[int], cost: Callable[[int], f
     return pd.DataFrame({"sequence": sequence, "sequence_length": sizes[sequence], "offset": offset})
 
 
-def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """How many tokens each of ``docs`` (``doc_id``, ``text``) has, with one more to end it; none if it is empty."""
+def tokenized(docs: DataFrame, vocabulary: str, longest: int) -> DataFrame:
+    """The tokens of ``docs`` (``doc_id``, ``text``) in pieces of up to ``longest``; each document ends with one more token."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_ordinary
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoding(vocabulary)
         for batch in batches:
-            tokens = [len(encode(text.as_py())) + 1 for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64())], ["doc_id", "tokens"])
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                tokens = np.array([*words.encode_ordinary(text.as_py()), words.n_vocab], np.int32)
+                begin = np.arange(0, len(tokens), longest)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(tokens)), pa.int32()), pa.array(tokens))
+                columns = [pa.array([doc_id.as_py()] * len(begin), pa.int64()), pa.array(np.arange(len(begin)), pa.int32()), pa.array(begin), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "first_token", "token_ids"])
 
-    return docs.where("text <> ''").mapInArrow(count, "doc_id long, tokens long")
+    return docs.where("text <> ''").mapInArrow(encode, PIECES)
 
 
 def pack(
@@ -87,32 +92,28 @@ def pack(
     """Where every token of ``docs`` goes: one row for each piece of a document.
 
     A document longer than the longest permitted sequence is cut into pieces of that length and a rest; all
-    others stay whole. ``first_token`` and ``tokens`` name the piece, ``sequence``, ``sequence_length`` and
-    ``offset`` its place. Each document ends with one token that parts it from the next. Null and empty texts
-    take no place. Repeated rows are packed each for itself. An empty table gives an empty result.
+    others stay whole. ``token_ids`` are the ``tokens`` tokens of the piece from ``first_token`` on, and ``sequence``,
+    ``sequence_length`` and ``offset`` say where they go; what no piece fills is padding. Each document ends with one
+    token past the vocabulary, which parts it from the next. Null and empty texts take no place. Repeated rows are
+    packed each for itself. An empty table gives an empty result.
 
     The pieces are dealt at random into blocks of about ``block``, and each block is packed by one task:
     enough pieces to leave hardly any room, whatever the size of the corpus.
     """
-    longest = max(lengths)
-    counted = written(token_counts(docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text")), vocabulary), "tokens")
-    pieces = written(
-        counted.select("doc_id", F.col("tokens").alias("all"), F.posexplode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(longest))))
-        .select(
-            "doc_id", F.col("pos").alias("piece"), F.col("col").cast("long").alias("first_token"),
-            F.least(F.lit(longest), F.col("all") - F.col("col")).cast("int").alias("tokens"),
-        ),
-        "pieces",
-    )
+    docs = docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    pieces = tokenized(docs, vocabulary, max(lengths)).withColumn("tokens", F.size("token_ids"))
+    pieces = written(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
     blocks = -(-pieces.count() // block) or 1
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         placed = best_fit(rows["tokens"].to_numpy(), lengths, cost)
-        placed["sequence"] = placed["sequence"] * blocks + key[0]
-        return pd.concat([rows.drop(columns="block"), placed], axis=1)
+        return placed.assign(number=rows["number"], sequence=placed["sequence"] * blocks + key[0])[["number", "sequence", "sequence_length", "offset"]]
 
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
-    return dealt.groupBy("block").applyInPandas(place, PACKED).withColumnRenamed("doc_id", row_id)
+    dealt = pieces.select("number", "tokens", F.pmod(F.xxhash64("number"), F.lit(blocks)).alias("block"))
+    places = written(dealt.groupBy("block").applyInPandas(place, PLACES), "places")
+    return pieces.join(places, "number").select(
+        F.col("doc_id").alias(row_id), "piece", "first_token", "tokens", "sequence", "sequence_length", "offset", "token_ids"
+    )
 
 
 def vocabulary_path() -> str:

@@ -17,15 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesgrid.llm.tables import written
+from salesgrid.llm.tables import look_up, written
 
 #: What names a node: its depth and 128 bits of hash over the turns that lead to it.
 NODE = ["depth", "a", "b"]
 #: Ids that are listed together before the lists of a node are strung together. As ids are whole numbers and each
 #: conversation has one, a span bounds the length of such a list.
 ID_SPAN = 1024
-#: Nodes with the most children, whose children look them up in a broadcast table instead of one task.
-HOT_PARENTS = 1000
 
 
 def paths(turns: DataFrame) -> DataFrame:
@@ -91,20 +89,12 @@ def saved_below(prefixes: DataFrame, leaves: DataFrame, nodes: DataFrame) -> Dat
 
 
 def with_parents(nodes: DataFrame) -> DataFrame:
-    """Adds ``parent_conv_id``, the ``conv_id`` of the node before.
-
-    The nodes with the most children are looked up in a small broadcast table. Any other has at most a thousandth
-    of all nodes as children, so the join of the rest has no hot key.
-    """
+    """Adds ``parent_conv_id``, the ``conv_id`` of the node before."""
     parents = nodes.where("n_children > 0").select(
         (F.col("depth") + 1).alias("depth"), F.col("a").alias("parent_a"), F.col("b").alias("parent_b"),
-        F.col("conv_id").alias("parent_conv_id"), "n_children",
+        F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("wanted"),
     )
-    key = ["depth", "parent_a", "parent_b"]
-    hot = written(parents.orderBy(F.desc("n_children"), *key).limit(HOT_PARENTS).drop("n_children"), "hot-parents")
-    known = nodes.join(F.broadcast(hot), key)
-    others = nodes.join(F.broadcast(hot), key, "left_anti").join(parents.drop("n_children"), key, "left")
-    return known.unionByName(others)
+    return look_up(nodes, parents, ["depth", "parent_a", "parent_b"], "wanted", "left")
 
 
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:

@@ -156,13 +156,13 @@ def fit_rules(stats: np.ndarray, good: np.ndarray, trees: int = 40, penalty: flo
 def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", sample: int = 8000) -> RuleModel:
     """A model from ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs``; rows without text or label teach nothing.
 
-    At most ``sample`` labels are used, drawn by hash. That bounds the memory of the driver and what is
+    ``docs`` has each id once. At most ``sample`` labels are used, drawn by hash. That bounds the memory of the driver and what is
     broadcast to find their texts.
     """
     drawn = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     drawn = written(drawn.orderBy(F.xxhash64("doc_id", F.lit("sample")), "quality").limit(sample), "labels")
     rows = docs.select("doc_id", text).join(F.broadcast(drawn), "doc_id").where(F.col(text).isNotNull())
-    rows = sorted(map(tuple, rows.select(statistics(text).alias("s"), "quality").select("s.*", "quality").limit(2 * sample).collect()))
+    rows = sorted(map(tuple, rows.select(statistics(text).alias("s"), "quality").select("s.*", "quality").collect()))
     rows = np.array(rows, float).reshape(-1, len(STATISTICS) + 1)
     return fit_rules(rows[:, :-1], rows[:, -1])
 

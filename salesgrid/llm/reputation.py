@@ -31,8 +31,8 @@ RULES = (
     Rule("org", "/fr/", "allow"),
 )
 
-#: Words that mark an address as advertising, gambling, adult or spam.
-SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
+#: What isn't text on a page: scripts, styles, comments and tags.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
 #: Suffixes of two labels under which anyone can register a name: the common ones of the public suffix list.
 TWO_LABEL_SUFFIXES = tuple(
@@ -77,9 +77,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def spam_url(url: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
-    """Whether one of ``words`` stands in the address as a whole word."""
-    return F.coalesce(F.lower(url).rlike(rf"(?<![a-z])(?:{'|'.join(words)})(?![a-z])"), F.lit(False))
+def poor_page(html: Column, symbols: float = 0.03, capitals: float = 0.3, distinct_words: float = 0.2) -> Column:
+    """Whether the text of a page is junk: many symbols, mostly capitals, or the same few words again and again.
+
+    The limits are shares of its characters and of its words. A page without text is junk; null gives null.
+    """
+    text = F.trim(F.regexp_replace(html, MARKUP, " "))
+    words = F.split(F.lower(text), r"\s+")
+    size = F.length(text)
+    return (
+        (size == 0)
+        | (F.regexp_count(text, F.lit(r"[%*#@^~|=&{}<>$+_\\]")) > symbols * size)
+        | (F.regexp_count(text, F.lit(r"\p{Lu}")) > capitals * size)
+        | (F.size(F.array_distinct(words)) < distinct_words * F.size(words))
+    )
 
 
 def prior_strength(groups: DataFrame) -> float:
@@ -122,7 +133,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, bad: Column, url: str = "url", rules: Sequence[Rule] = RULES, most_bad: float = 0.5
+    pages: DataFrame, bad: Column, url: str = "url", rules: Sequence[Rule] = RULES, most_bad: float = 0.2
 ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_bound`` to every page.
 
@@ -148,6 +159,6 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict on every crawled page; pages whose address holds a spam word count as bad ones."""
-    pages = table(spark, root, "pages").select("page_id", "url")
-    return judge_urls(pages, bad=spam_url(F.col("url"))).drop("url")
+    """The verdict on every crawled page, by rules and by how many pages of its host are junk."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return judge_urls(pages, bad=poor_page(F.col("html"))).drop("url", "html")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesgrid.session import shared_dir
 
@@ -25,5 +28,21 @@ def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Keys with the most rows, which are looked up in a broadcast table.
+HOT_KEYS = 1000
+
+
+def look_up(rows: DataFrame, values: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``values``, which has each key ``on`` once and in ``weight`` how many rows want it.
+
+    The keys that most rows want are looked up in a broadcast table of ``HOT_KEYS`` rows. Any other key has at most a
+    thousandth of all rows, so the merge of the rest has no hot key.
+    """
+    on = list(on)
+    hot = F.broadcast(written(values.orderBy(F.desc(weight), *on).limit(HOT_KEYS).drop(weight), "hot-keys"))
+    others = rows.join(hot.select(*on), on, "left_anti").join(values.drop(weight).hint("merge"), on, how)
+    return rows.join(hot, on).unionByName(others)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")

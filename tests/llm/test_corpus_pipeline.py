@@ -34,6 +34,21 @@ def test_documents_without_letters_go(spark, tmp_path):
     assert kept.columns == docs.columns and kept.count() == 30
 
 
+def test_repeated_rows_clashing_names_and_no_rows(spark, tmp_path):
+    spark.createDataFrame([(1, "a passage of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, "one text that came twice, word for word"), (1, "one text that came twice, word for word"), (1, "a different text under the same id"), (None, None)]
+    more = "number long, row string, score double, rejected boolean, told int, told_lang int"
+    docs = spark.createDataFrame([(i, t, "en", "web", 1, 7, "r", 0.5, True, 3, 4) for i, t in texts], f"{COLUMNS}, {more}")
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted((r.text or "") for r in single.collect()) == ["", texts[2][1], texts[0][1]]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert {(r.number, r.row, r.score, r.rejected, r.told) for r in kept.collect()} == {(7, "r", 0.5, True, 3)}
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
 def test_runs_from_documents_to_sequences(spark, smallest):
     packed = corpus_pipeline.run(spark, smallest).toPandas()
     documents = spark.read.parquet(f"{smallest}/documents.parquet").count()

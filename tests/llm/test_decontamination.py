@@ -52,7 +52,10 @@ def test_equals_aligning_everywhere(spark):
 def test_odd_rows(spark):
     assert matches(spark, [], [PASSAGE]) == [] == matches(spark, [PASSAGE], [])
     assert matches(spark, [None, "", "short", PASSAGE], [None, "", "short", PASSAGE, PASSAGE]) == [
-        (3, 3, 0, len(PASSAGE)), (3, 4, 0, len(PASSAGE)),
+        (2, 2, 0, 5), (3, 3, 0, len(PASSAGE)), (3, 4, 0, len(PASSAGE)),
+    ]
+    assert matches(spark, ["A yes, or no?", "yesterday no", "B eyes", "他说是的。", "ye", "no"], ["Yes", "no", "是的", "yes", " "]) == [
+        (0, 0, 0, 5), (0, 1, 0, 12), (0, 3, 0, 5), (1, 1, 0, 12), (3, 2, 0, 12), (5, 1, 0, 2),
     ]
     items = [f"{i} {PASSAGE}" for i in range(5)]
     assert matches(spark, [" ".join(items)], items, block=2, edits=0.0) == [(0, i, 0, (i + 1) * (len(PASSAGE) + 3) - 1) for i in range(5)]

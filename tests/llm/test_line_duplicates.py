@@ -3,9 +3,11 @@ import random
 from salesgrid.llm.line_duplicates import drop_repeated_lines
 
 
-def cleaned(spark, rows):
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, text_hash string")
-    return drop_repeated_lines(docs).collect()
+def cleaned(spark, rows, **options):
+    docs = spark.createDataFrame([(*r, "x", 1, 2) for r in rows], "doc_id long, text string, text_hash string, _id int, row int")
+    out = drop_repeated_lines(docs, **options)
+    assert out.columns == [*docs.columns, "lines_removed"]
+    return out.collect()
 
 
 def one_by_one(rows):
@@ -60,3 +62,9 @@ def test_sentence_ends(spark):
     texts = [quoted + "Alpha", quoted + "Beta", unspaced + "甲", unspaced + "乙", initials + "Gamma", initials + "Delta", "1.2.3.4.5", "1.2.3.4.5"]
     out = {r.doc_id: r.text for r in cleaned(spark, list(enumerate(texts)))}
     assert [out[i] for i in range(8)] == [texts[0], "Beta", texts[2], "乙", *texts[4:]]
+
+
+def test_short_passages_go_if_wanted(spark):
+    rows = [(1, "J. R. R. Alpha"), (2, "J. R. R. Beta")]
+    assert [r.text for r in sorted(cleaned(spark, rows))] == ["J. R. R. Alpha", "J. R. R. Beta"]
+    assert [r.text for r in sorted(cleaned(spark, rows, least=0))] == ["J. R. R. Alpha", "Beta"]

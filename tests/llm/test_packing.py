@@ -42,6 +42,23 @@ def test_every_token_has_one_place(spark):
     used = out.groupby("sequence")["tokens"].sum()
     assert (used <= out.groupby("sequence")["sequence_length"].first()).all()
     assert not set(out["doc_id"].dropna()) & {901, 902}
+    assert (out["token_ids"].map(len) == out["tokens"]).all()
+
+
+def test_sequences_read_back_as_their_documents(spark):
+    texts = {i: f"Text {i}: " + "née à l'été 夏 " * (i * i) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    words = encoding(vocabulary_path())
+    found = {}
+    for _, pieces in pack(docs, vocabulary_path(), lengths=(128, 512), block=40).toPandas().groupby("sequence"):
+        pieces = pieces.sort_values("offset")
+        sequence = np.concatenate(pieces["token_ids"].tolist())
+        assert len(sequence) <= pieces["sequence_length"].iloc[0]
+        for piece in pieces.itertuples():
+            found[piece.doc_id, piece.piece] = sequence[piece.offset: piece.offset + piece.tokens].tolist()
+    for i, text in texts.items():
+        tokens = [t for key in sorted(k for k in found if k[0] == i) for t in found[key]]
+        assert tokens[-1] == words.n_vocab and words.decode(tokens[:-1]) == text
 
 
 def test_an_empty_table(spark):

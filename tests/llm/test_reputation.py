@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from salesgrid.llm.reputation import Rule, judge_urls, page_verdicts, spam_url
+from salesgrid.llm.reputation import Rule, judge_urls, page_verdicts, poor_page
 
 
 def judged(spark, urls, bad, **options):
@@ -46,9 +46,15 @@ def test_unlabelled_and_empty_tables(spark):
     assert judged(spark, [], F.lit(True)) == {}
 
 
-def test_spam_words_stand_alone(spark):
-    urls = spark.createDataFrame([("http://casino-win.a.com",), ("http://roadside.com/alphabets",), (None,)], "u string")
-    assert [r[0] for r in urls.select(spam_url(F.col("u"))).collect()] == [True, False, False]
+def test_junk_pages(spark):
+    """Made-up pages, some of them junk."""
+    text = "A page about rivers, with a few words that hardly ever come back and no shouting."
+    pages = [
+        f"<p class='##%%@@||'>{text}</p><script>a = {{}} && {{}} || {{}};</script>", "<p>De%%% eux*** ouier### onaiaux%%%</p>", "<b>BUY NOW</b> CHEAP",
+        "<p>" + "again and " * 50, "<html><!-- empty --></html>", "", None, f"<style>p{{}}</style>{text} {text} C&A + 5 %",
+    ]
+    table = spark.createDataFrame(list(enumerate(pages)), "id int, html string")
+    assert [r[0] for r in table.orderBy("id").select(poor_page(F.col("html"))).collect()] == [False, True, True, True, True, True, None, False]
 
 
 def test_every_page_is_judged_once(spark, smallest):
