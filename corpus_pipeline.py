@@ -1,7 +1,7 @@
 """Turns crawled documents into training sequences, stage by stage.
 
-Each stage takes what its predecessor kept and is written before the next one reads it, so a run can be
-inspected and resumed between stages.
+Each stage takes what its predecessor kept and is written before the next one reads it. All stages take tables with
+nulls in any column, more columns of any name, and no rows; all but the last return the columns they were given.
 """
 
 from __future__ import annotations
@@ -17,36 +17,46 @@ from salesgrid.llm.packing import pack, vocabulary_path
 from salesgrid.llm.tables import table, written
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those named in ``ids``, a table of ``doc_id``."""
-    return docs.join(written(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents whose language can't be told; fills in languages that were missing."""
-    told = identify(docs, learn_languages(docs)).where("not rejected")
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drops documents whose language can't be told; fills in languages that were missing.
+
+    Texts that are null or hold no letter go. Repeated rows are judged alike.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    told = identify(rows, learn_languages(docs)).where("not rejected")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return told.select(*(lang if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cuts passages that an earlier document has; documents of which nothing is left go."""
+    """Cuts passages that an earlier document has; documents of which nothing is left go.
+
+    Null texts stay, and repeated rows stay alike.
+    """
     cut = drop_repeated_lines(docs).where("lines_removed = 0 or trim(text) <> ''")
     length = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keeps one document of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so of repeated rows one stays too, and rows that share an id but not
+    their text are judged each for itself. Texts that are null or have no words are duplicates of nothing and stay.
+    """
+    rows = written(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number")), "numbered")
+    dropped = written(near_duplicates(rows, row_id="number").where("not kept").select("number"), "dropped")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    return without(docs, contaminated(docs, table(spark, root, "benchmark")))
+    """Drops documents that hold a passage of the benchmark, with every row of their id."""
+    leaks = contaminated(docs, table(spark, root, "benchmark")).select("doc_id").distinct()
+    return docs.join(written(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Gives every token of the remaining documents its place in a training sequence."""
+    """Gives every token of the remaining documents its place in a training sequence; see ``pack``."""
     return pack(docs, vocabulary_path())
 
 
