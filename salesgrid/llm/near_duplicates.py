@@ -29,6 +29,9 @@ FUNCTIONS, BANDS, BAND = 96, 24, 4
 #: by 0.037 on average for sets that are 0.8 alike, and by more than this with a chance of 1 in a million.
 SLACK = 0.2
 
+#: Bins into which the shingles of a text are counted to bound how much two sets differ.
+BINS = 1024
+
 SIGNATURE = "row long, n_shingles long, node long, bands array<long>, bits array<long>"
 
 
@@ -67,7 +70,7 @@ def value_bits(values: np.ndarray) -> np.ndarray:
     """Two bits of every value, packed into longs: enough to estimate how alike two sets are."""
     high = mix(values.astype(np.uint64))
     bits = np.stack([high & np.uint64(1), (high >> np.uint64(1)) & np.uint64(1)], axis=2).astype(np.uint8)
-    return np.packbits(bits.reshape(len(values), -1), axis=1).view(np.int64)
+    return np.packbits(bits.reshape(len(values), 4 * FUNCTIONS), axis=1).view(np.int64)
 
 
 def signatures(docs: DataFrame, length: int) -> DataFrame:
@@ -89,16 +92,26 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(sign, SIGNATURE)
 
 
+def odd_bins(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One bit for each of ``BINS`` bins, packed into longs: whether it holds an odd number of the set's shingles."""
+    bins = np.zeros((len(begin) - 1, BINS // 64), np.uint64)
+    text, place = np.repeat(np.arange(len(bins)), np.diff(begin)), sets % np.uint64(BINS)
+    np.bitwise_xor.at(bins, (text, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bins.view(np.int64)
+
+
 def whole_sets(docs: DataFrame, length: int) -> DataFrame:
-    """The shingle set of every distinct text of ``docs`` (``row``, ``text``): ``node`` and ``shingles``."""
+    """The shingle set of every distinct text of ``docs`` (``row``, ``text``): ``node``, ``shingles`` and ``odd``, its odd bins."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets, begin in shingle_sets(batch.column(1), length):
                 lists = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(sets.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_names(sets, begin)), lists], ["node", "shingles"])
+                odd = odd_bins(sets, begin)
+                odd = pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1) * odd.shape[1], pa.int32()), pa.array(odd.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(set_names(sets, begin)), lists, odd], ["node", "shingles", "odd"])
 
-    return docs.mapInArrow(hashed, "node long, shingles array<long>").dropDuplicates(["node"])
+    return docs.mapInArrow(hashed, "node long, shingles array<long>, odd array<long>").dropDuplicates(["node"])
 
 
 def plausible(a: Column, b: Column, similarity: float) -> Column:
@@ -125,13 +138,24 @@ def could_link(shared_a: Column, shared_b: Column, sizes: Column, similarity: Fr
     return F.least(shared_a, shared_b) * (p + q) >= sizes * p
 
 
+def could_agree(odd_a: Column, odd_b: Column, sizes: Column, similarity: Fraction) -> Column:
+    """Whether sets of ``sizes`` together can be alike enough by their odd bins.
+
+    A bin that is odd in one set and even in the other holds a shingle that only one of them has, so the sets differ in
+    at least as many shingles as there are such bins. No pair that is alike enough is ruled out.
+    """
+    p, q = similarity.numerator, similarity.denominator
+    differing = sum(F.bit_count(odd_a[i].bitwiseXOR(odd_b[i])) for i in range(BINS // 64))
+    return differing * (p + q) <= sizes * (q - p)
+
+
 def strays(members: DataFrame, nodes: DataFrame, homes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Fraction) -> tuple[DataFrame, DataFrame]:
     """Pairs that the leaders left open, and the shingle sets of their nodes.
 
     Where a bucket still holds several components, every member outside the first one's component is paired
     with the members of other components. Large groups of texts that are somewhat but not enough alike would
-    make this every pair of them. What keeps such texts apart is their own wording: shingles that no other
-    member has. They bound what a text can have in common with any other, which rules out almost all pairs.
+    make this every pair of them. Two exact bounds rule out almost all of these before they leave the join: the
+    shingles that no other member has, which a text can't have in common with any, and the odd bins of both sets.
     """
     at_home = written(
         members.join(homes, "node", "left").select("bucket", "node", "doc_id", F.coalesce("component", "node").alias("home")),
@@ -150,14 +174,15 @@ def strays(members: DataFrame, nodes: DataFrame, homes: DataFrame, sets_of: Call
         .groupBy("node").agg(F.count("*").alias("own"))
     )
     size = F.size("shingles")
-    bounds = sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
+    bounds = sets.join(own, "node", "left").select("node", "odd", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
     smallest_partner = F.col("size") * (1 + float(similarity))
     bounds = written(bounds.where(could_link(F.col("shared"), F.col("shared"), smallest_partner - 1, similarity)), "bounds")
     able = mixed.join(bounds.join(nodes.select("node", "bits", "bands"), "node"), "node")
-    columns = ("node", "home", "size", "shared", "bits", "bands")
+    columns = ("node", "home", "size", "shared", "odd", "bits", "bands")
     left = able.where("home <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in columns))
     right = able.select("bucket", *(F.col(c).alias(f"{c}_b") for c in columns))
-    can = could_link(F.col("shared_a"), F.col("shared_b"), F.col("size_a") + F.col("size_b"), similarity)
+    sizes = F.col("size_a") + F.col("size_b")
+    can = could_link(F.col("shared_a"), F.col("shared_b"), sizes, similarity) & could_agree(F.col("odd_a"), F.col("odd_b"), sizes, similarity)
     near = plausible(F.col("bits_a"), F.col("bits_b"), float(similarity))
     # A pair that shares several buckets is taken from the first of them.
     once = F.get(F.array_intersect("bands_a", "bands_b"), 0) == F.col("bucket")
@@ -178,7 +203,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     """Those of ``pairs`` whose whole shingle sets are alike enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
     alike = could_link(shared, shared, F.size("set_a") + F.size("set_b"), similarity)
-    return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(alike).select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.where(alike).select("a", "b")
 
 
 def near_duplicates(
