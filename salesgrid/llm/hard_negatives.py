@@ -133,39 +133,39 @@ def better(best: tuple[np.ndarray, np.ndarray], ids: np.ndarray, scores: np.ndar
     return ids[order], scores[order]
 
 
-def descend(trees: Arrays, roots: np.ndarray, anchor: int, vector: np.ndarray, low: int, high: int, best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``best``, improved by what lies below ``roots`` and scores between ``low`` and ``high``."""
+def descend(
+    trees: Arrays, roots: np.ndarray, anchor: int, vector: np.ndarray, low: np.ndarray, high: np.ndarray, bests: list[tuple[np.ndarray, np.ndarray]], k: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``bests``, the best found in each window of scores from ``low`` to ``high``, improved by what lies below ``roots``."""
     aim = vector.astype(np.float64)
     length = np.linalg.norm(aim)
     aim /= length or 1.0
 
-    def able(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of ``nodes`` that may hold scores in the window, and the highest score each may hold."""
+    def least() -> np.ndarray:
+        """What a score must reach in each window to be among the best."""
+        return np.array([max(start, best[1][-1]) if len(best[1]) == k else start for start, best in zip(low, bests, strict=True)])
+
+    def bounds(nodes: np.ndarray) -> np.ndarray:
+        """The nodes with the highest and the lowest score each may hold."""
         away = np.arccos(np.clip(trees["direction"][nodes] @ aim, -1, 1))
         scale, angle = length * trees["radius"][nodes], trees["angle"][nodes]
         slack = 1 + 1e-7 * scale
-        highest = scale * np.cos(np.maximum(away - angle, 0)) + slack
-        lowest = scale * np.cos(np.minimum(away + angle, np.pi)) - slack
-        meets = (highest >= low) & (lowest <= high)
-        return nodes[meets], highest[meets]
-
-    nodes, highest = able(roots)
-    while len(nodes):
-        if len(best[0]) == k:
-            nodes, highest = nodes[highest >= best[1][-1]], highest[highest >= best[1][-1]]
-        order = np.argsort(-highest)
-        now, later = nodes[order[:OPENED]], order[OPENED:]
+        return np.stack([nodes, scale * np.cos(np.maximum(away - angle, 0)) + slack, scale * np.cos(np.minimum(away + angle, np.pi)) - slack])
+
+    front = bounds(roots)
+    while front.size:
+        front = front[:, ((front[1][:, None] >= least()) & (front[2][:, None] <= high)).any(axis=1)]
+        front = front[:, np.argsort(-front[1])]
+        now, front = front[0, :OPENED].astype(np.int64), front[:, OPENED:]
         leaf = trees["leaf"][now]
         points = spread(trees["begin"][now[leaf]], trees["end"][now[leaf]])
         scores = trees["vector"][points] @ vector
-        fit = (scores >= low) & (scores <= high) & (trees["id"][points] != anchor)
-        if len(best[0]) == k:
-            fit &= scores >= best[1][-1]
-        if fit.any():
-            best = better(best, trees["id"][points[fit]], scores[fit], k)
-        below, highest_below = able(spread(trees["begin"][now[~leaf]], trees["end"][now[~leaf]]))
-        nodes, highest = np.concatenate([nodes[later], below]), np.concatenate([highest[later], highest_below])
-    return best
+        fit = (scores >= least()[:, None]) & (scores <= high[:, None]) & (trees["id"][points] != anchor)
+        for window in np.flatnonzero(fit.any(axis=1)):
+            bests[window] = better(bests[window], trees["id"][points[fit[window]]], scores[fit[window]], k)
+        below = spread(trees["begin"][now[~leaf]], trees["end"][now[~leaf]])
+        front = np.concatenate([front, bounds(below)], axis=1)
+    return bests
 
 
 def search(trees: DataFrame, wanted: DataFrame, k: int, same_label: bool, block: int) -> DataFrame:
@@ -175,6 +175,8 @@ def search(trees: DataFrame, wanted: DataFrame, k: int, same_label: bool, block:
     it meets every block of candidates. A task goes on with the best of earlier blocks, so it leaves out ever more
     and sends each row's best only once.
     """
+    # The windows of an anchor lie side by side, so one descent serves them all.
+    wanted = wanted.repartition("anchor_id").sortWithinPartitions("anchor_id")
     asked = written(blocks(wanted, block, "asked"), "asked").withColumn("number", F.monotonically_increasing_id())
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +201,12 @@ def search(trees: DataFrame, wanted: DataFrame, k: int, same_label: bool, block:
                 asked, bests = known[number]
                 if asked["vector"].shape[1] != trees["vector"].shape[1]:
                     continue
-                for row, (anchor, label, vector, low, high) in enumerate(zip(*(asked[c] for c in ("anchor_id", "label", "vector", "low", "high")), strict=True)):
-                    roots = trees["root"][(trees["root_label"] == label) == same_label]
-                    bests[row] = descend(trees, roots, anchor, vector, low, high, bests[row], k)
+                anchors = asked["anchor_id"]
+                begin = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                for row, end in zip(begin, np.append(begin[1:], len(anchors)), strict=True):
+                    roots = trees["root"][(trees["root_label"] == asked["label"][row]) == same_label]
+                    low, high = asked["low"][row:end], asked["high"][row:end]
+                    bests[row:end] = descend(trees, roots, anchors[row], asked["vector"][row], low, high, bests[row:end], k)
         for number in list(known):
             yield results(number)
 
