@@ -14,6 +14,9 @@ from salesgrid.functions.text import ascii_digits, strip
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Most cells are plain numbers. They need none of the cleaning that the general rules repeat for every test.
+PLAIN_INTEGER = r"^[0-9][0-9,]{0,14}$"
+PLAIN_PERCENT = r"^-?[0-9]{1,9}(\.[0-9]{1,5})?%?$"
 # Cell texts that mean "no value" in the source tables.
 BLANK_MARKERS = ["nan", "-", "n/a"]
 LONG_LIMIT = 9.223372036854775807e18
@@ -40,8 +43,9 @@ def lenient_int(c) -> Column:
     """
     cleaned = F.regexp_replace(strip(_as_col(c)), r"[, \x{3000}]", "")
     value = _finite_number(cleaned)
+    plain = F.when(_as_col(c).rlike(PLAIN_INTEGER), F.translate(_as_col(c), ",", "").cast("long"))
     return (
-        F.when(_blank(cleaned) | cleaned.contains("%"), F.lit(None).cast("long"))
+        plain.when(_blank(cleaned) | cleaned.contains("%"), F.lit(None).cast("long"))
         .when(F.abs(value) < LONG_LIMIT, value.cast("long"))
     )
 
@@ -55,7 +59,8 @@ def strict_int(c) -> Column:
 def percent(c) -> Column:
     """Shares and year-on-year changes: strip, drop '%', ',' and ' '; not divided by 100."""
     cleaned = F.regexp_replace(strip(_as_col(c)), "[%, ]", "")
-    return F.when(_blank(cleaned), F.lit(None).cast("double")).otherwise(_finite_number(cleaned))
+    plain = F.when(_as_col(c).rlike(PLAIN_PERCENT), F.translate(_as_col(c), "%", "").cast("double"))
+    return plain.when(_blank(cleaned), F.lit(None).cast("double")).otherwise(_finite_number(cleaned))
 
 
 def pdf_units(c) -> Column:

@@ -8,6 +8,8 @@ move file contents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,33 +128,29 @@ def publication_catalog(spark: SparkSession, names: DataFrame | None, years: Seq
 
 # ---------------------------------------------------------------- publication grids
 
-def header_roles(pdf_tables: DataFrame) -> DataFrame:
-    """Role column indexes of each grid from its header row; null roles when neither make nor units is found."""
-    grids = pdf_tables.dropDuplicates()
-    header = F.transform(F.coalesce(F.get("cells", 0), F.array().cast("array<string>")),
-                         lambda h: strip(F.lower(F.coalesce(h, F.lit("")))))
-    staged = grids.withColumn("_hdr", header)
-    n = F.size("_hdr")
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+def with_roles(grids: DataFrame, header: Column) -> DataFrame:
+    """Adds the column index of each role by the words of ``header``; null roles when neither make nor units is found."""
+    header = F.transform(F.coalesce(header, F.array().cast("array<string>")), lambda h: strip(F.lower(F.coalesce(h, F.lit("")))))
 
     def role_of(h: Column) -> Column:
-        expr = None
-        for role, words in ROLE_WORDS:
-            cond = F.lit(False)
-            for w in words:
-                cond = cond | h.contains(w)
-            expr = F.when(cond, F.lit(role)) if expr is None else expr.when(cond, F.lit(role))
-        return expr
-
-    staged = staged.withColumn("_roles", F.transform(idx, lambda i: F.struct(
-        i.alias("i"), role_of(F.get(F.col("_hdr"), i)).alias("role"))))
-    def last_index(role: str) -> Column:
-        return F.array_max(F.transform(F.filter("_roles", lambda r: r["role"] == F.lit(role)), lambda r: r["i"]))
-
-    cols = {role: last_index(role) for role, _ in ROLE_WORDS}
-    usable = cols["make"].isNotNull() | cols["units"].isNotNull()
-    out = [F.when(usable, cols[r]).alias(f"{'fuel' if r == 'fuel' else r}_col") for r, _ in ROLE_WORDS]
-    return staged.select("filename", "page_no", "table_no", "extracted_at", "cells", *out)
+        role = F.lit(None).cast("string")
+        for name, words in reversed(ROLE_WORDS):
+            role = F.when(reduce(or_, (h.contains(word) for word in words)), name).otherwise(role)
+        return role
+
+    def last_with(role: str) -> Column:
+        return F.array_max(F.transform(F.filter("_roles", lambda r: r["role"] == role), lambda r: r["i"]))
+
+    staged = grids.withColumn("_roles", F.transform(header, lambda h, i: F.struct(i.alias("i"), role_of(h).alias("role"))))
+    columns = {role: last_with(role) for role, _ in ROLE_WORDS}
+    usable = columns["make"].isNotNull() | columns["units"].isNotNull()
+    return staged.withColumns({f"{role}_col": F.when(usable, column) for role, column in columns.items()}).drop("_roles")
+
+
+def header_roles(pdf_tables: DataFrame) -> DataFrame:
+    """The role columns of each publication grid, whose first row is its header."""
+    roles = with_roles(pdf_tables.dropDuplicates(), F.get("cells", 0))
+    return roles.select("filename", "page_no", "table_no", "extracted_at", "cells", *(f"{role}_col" for role, _ in ROLE_WORDS))
 
 
 def model_sales_facts(roles: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from salesgrid.functions.html import descendants, is_complete, parse_documents,
 from salesgrid.functions.numbers import lenient_int, percent
 from salesgrid.functions.periods import heading_period, month_label, year_word
 from salesgrid.functions.text import strip
+from salesgrid.session import small_table
 
 # Header words of a make table's make column.
 MAKE_HEADERS = ["maker/brand", "maker", "brand", "make"]
@@ -373,15 +374,25 @@ def _section_frame(parsed: DataFrame) -> DataFrame:
     return df.select(*PAGE_COLUMNS, "h3s", "has_flash", "headless", "secs", "ptables")
 
 
+def with_layouts(tables: DataFrame) -> DataFrame:
+    """Adds ``header_grid`` and ``layout`` to every table.
+
+    Pages repeat few headers, so both are worked out once for each distinct header and looked up by its hash.
+    """
+    header = F.when(F.col("kind") == "make", F.filter("rows", lambda r: F.exists(r, lambda c: c["th"])))
+    hashed = stage(tables.withColumn("_header", header)).withColumn(
+        "_key", F.when(F.col("_header").isNotNull(), F.struct(F.xxhash64("_header").alias("a"), F.hash("_header").alias("b"))))
+    distinct = hashed.where("_key is not null").groupBy("_key").agg(F.any_value("_header").alias("rows")).withColumn("kind", F.lit("make"))
+    layouts = small_table(with_make_layout(with_header_grid(distinct)).select("_key", "header_grid", "layout"))
+    return hashed.drop("_header").join(layouts, "_key", "left").drop("_key")
+
+
 def report_tables(pages: DataFrame) -> DataFrame:
-    """One row per table of a section, with header grid, layout and undated facts."""
-    t = pages.select(*PAGE_COLUMNS, "headless", F.explode("ptables").alias("t")).select(
-        *PAGE_COLUMNS, "headless", "t.section_idx", "t.table_idx", "t.kind", "t.rows")
-    t = with_header_grid(t)
-    t = with_make_layout(t)
-    t = with_make_facts(t)
-    t = with_type_facts(t)
-    return t
+    """One row per table of a section, with header grid, layout and facts; ``year`` and ``month`` are the section's."""
+    tables = pages.select(*PAGE_COLUMNS, "headless", "secs", F.explode("ptables").alias("t")).select(
+        *PAGE_COLUMNS, "headless", "t.section_idx", "t.table_idx", "t.kind", "t.rows",
+        *(F.get("secs", F.col("t.section_idx"))[c].alias(c) for c in ("year", "month")))
+    return with_type_facts(with_make_facts(with_layouts(tables)))
 
 
 class ReportDocs:
@@ -389,6 +400,7 @@ class ReportDocs:
 
     ``pages``: one row per delivered complete page with its sections.
     ``tables``: one row per table of a section (flash sections and headless section 0).
+    ``facts``: the same tables with nothing but their facts, which are a fraction of their cells.
     ``headless``: the period of each headless page that yields facts.
     """
 
@@ -405,9 +417,16 @@ class ReportDocs:
 
         return cut_lineage(report_tables(self.pages))
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        from salesgrid.session import cut_lineage
+
+        return cut_lineage(report_tables(self.pages).select(
+            *PAGE_COLUMNS, "headless", "section_idx", "table_idx", "year", "month", "make_facts", "type_facts"))
+
     @cached_property
     def headless(self) -> DataFrame:
-        makes = _make_rows(self.tables.filter(F.col("headless")))
+        makes = _make_rows(self.facts.filter(F.col("headless")))
         first = (
             makes.groupBy("page_id")
             .agg(F.min_by(F.struct("year", "month"), F.struct("table_idx", "row_idx", "col_idx")).alias("p"))
@@ -416,7 +435,7 @@ class ReportDocs:
         make_counts = makes.groupBy("page_id", "table_idx").agg(
             F.count_distinct("row_idx", "col_idx").alias("m"))
         per_table = (
-            self.tables.filter(F.col("headless"))
+            self.facts.filter(F.col("headless"))
             .groupBy("page_id", "table_idx")
             .agg(F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"))
             .join(make_counts, ["page_id", "table_idx"], "left")
@@ -515,7 +534,7 @@ def _make_rows(tables: DataFrame) -> DataFrame:
 
 def make_facts_rows(docs: ReportDocs) -> DataFrame:
     """Every make fact before any merge, with the page's fetch columns; repeated deliveries repeat."""
-    return _make_rows(docs.tables)
+    return _make_rows(docs.facts)
 
 
 MAKE_FACT_COLUMNS = [
@@ -531,22 +550,17 @@ def make_sales_facts(docs: ReportDocs) -> DataFrame:
 
 def type_facts_rows(docs: ReportDocs) -> DataFrame:
     """Every vehicle-type fact, dated by its section (a headless section by its first make fact)."""
-    facts = docs.tables.select(
-        *PAGE_COLUMNS, "headless", "section_idx", "table_idx", F.explode("type_facts").alias("f"),
-    ).select(
-        *PAGE_COLUMNS, "headless", "section_idx", "table_idx", "f.row_idx", "f.vehicle_type",
+    columns = [*PAGE_COLUMNS, "section_idx", "table_idx"]
+    facts = docs.facts.select(*columns, "headless", "year", "month", F.explode("type_facts").alias("f")).select(
+        *columns, "f.row_idx", "f.vehicle_type",
         lenient_int(F.col("f.units_text")).alias("units_sold"),
         lenient_int(F.col("f.prev_text")).alias("units_sold_prev_year"),
         percent(F.col("f.yoy_text")).alias("yoy_pct"),
-        F.col("url").alias("source_url"),
+        F.col("url").alias("source_url"), "year", "month", "headless",
     )
-    sections = docs.pages.filter(F.col("has_flash")).select(
-        "page_id", F.posexplode("secs").alias("section_idx", "s")
-    ).select("page_id", F.col("section_idx").cast("int").alias("section_idx"),
-             F.col("s.year").alias("year"), F.col("s.month").alias("month")).dropDuplicates(["page_id", "section_idx"])
-    flash = facts.filter(~F.col("headless")).join(sections, ["page_id", "section_idx"])
-    headless = facts.filter(F.col("headless")).join(docs.headless.select("page_id", "year", "month"), "page_id")
-    return flash.unionByName(headless).drop("headless")
+    flash = facts.filter(~F.col("headless")).drop("headless")
+    headless = facts.filter(F.col("headless")).drop("year", "month", "headless")
+    return flash.unionByName(headless.join(docs.headless.select("page_id", "year", "month"), "page_id"))
 
 
 TYPE_FACT_COLUMNS = [

@@ -26,13 +26,14 @@ ARTICLE_COLUMNS = [
 class ArticleWork:
     """Shared article-side frames for one folder of landing tables."""
 
-    def __init__(self, spark: SparkSession, root: str, article_pages: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, article_pages: DataFrame | None = None, max_pages: int = 5):
+        self.max_pages = max_pages
         self.landing = Landing(spark, root)
         self.article_pages = self.landing.article_pages if article_pages is None else article_pages
 
     @cached_property
     def entries(self) -> DataFrame:
-        return A.listing_entries(self.landing.listing_pages)
+        return A.listing_entries(self.landing.listing_pages, self.max_pages)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -75,9 +76,9 @@ class ArticleWork:
         ).select(F.col("url").alias("article_url"), "article_page_id", "published_date", "year", "month")
         images = self.images.join(fetch.select("article_page_id"), "article_page_id", "left_semi").select(
             F.col("url").alias("article_url"), "image_url", "image_order")
-        latest_answers = self.responses.groupBy(F.col("image_key").alias("image_url"), "table_index").agg(
+        latest_answers = self.responses.groupBy("article_url", F.col("image_key").alias("image_url"), "table_index").agg(
             F.max_by(F.struct("response_id", "headers", "rows"), F.struct("requested_at", "response_id")).alias("g"))
-        image_grids = images.join(latest_answers, "image_url").join(fetch.drop("article_page_id"), "article_url").select(
+        image_grids = images.join(latest_answers, ["article_url", "image_url"]).join(fetch.drop("article_page_id"), "article_url").select(
             F.lit("response").alias("grid_source"), F.col("g.response_id").alias("source_id"), "table_index",
             "article_url", "image_url", "image_order", "published_date", "year", "month",
             F.col("g.headers").alias("headers"), F.col("g.rows").alias("rows"))
@@ -267,10 +268,6 @@ def rebuild_region_sales(spark: SparkSession, root: str) -> DataFrame:
     return G.merge_region_sales(ArticleWork(spark, root).region_facts)
 
 
-def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
-    return ArticleWork(spark, root).stored_articles.select(*ARTICLE_COLUMNS)
-
-
 def stream_article_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Stored articles after reading the article pages that have landed since the last call.
 

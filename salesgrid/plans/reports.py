@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesgrid.functions.periods import header_period, month_label
@@ -79,11 +79,13 @@ def header_periods(spark: SparkSession, root: str) -> DataFrame:
                         flat_month.alias("flat_month"))
 
 
-def extraction_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Dry run per page: sections, commentaries, make and type facts, with a grand total row."""
-    landing = Landing(spark, root)
-    docs = R.ReportDocs(landing.report_pages)
-    pages = landing.report_pages.filter(F.col("html").isNotNull()).select("page_id", "url").dropDuplicates(["page_id"])
+COUNTS = ("sections", "commentaries", "make_facts", "type_facts")
+
+
+def page_counts(report_pages: DataFrame) -> DataFrame:
+    """What is read from each page: sections, commentaries, make and type facts."""
+    docs = R.ReportDocs(report_pages)
+    pages = report_pages.filter(F.col("html").isNotNull()).select("page_id", "url").dropDuplicates(["page_id"])
     flash = docs.pages.filter(F.col("has_flash")).select(
         "page_id", F.size("secs").cast("long").alias("n_sections"),
         F.size(F.filter("secs", lambda s: F.size(s["paragraphs"]) > 0)).cast("long").alias("n_comments"),
@@ -92,25 +94,58 @@ def extraction_counts(spark: SparkSession, root: str) -> DataFrame:
     kept = docs.pages.filter(F.col("has_flash")).select("page_id").unionByName(docs.headless.select("page_id")).distinct()
     makes = R.make_facts_rows(docs).groupBy("page_id", "section_idx", "table_idx").agg(
         F.count_distinct("row_idx", "col_idx").alias("m"))
-    types = docs.tables.groupBy("page_id", "section_idx", "table_idx").agg(
+    types = docs.facts.groupBy("page_id", "section_idx", "table_idx").agg(
         F.max(F.size(F.coalesce("type_facts", F.array()))).alias("t"))
     facts = types.join(makes, ["page_id", "section_idx", "table_idx"], "left").join(
         kept, "page_id", "left_semi").groupBy("page_id").agg(
         F.sum(F.coalesce("m", F.lit(0))).cast("long").alias("make_facts"), F.sum("t").cast("long").alias("type_facts"))
     per_page = pages.join(flash, "page_id", "left").join(headless, "page_id", "left").join(facts, "page_id", "left")
-    per_page = per_page.select(
+    return per_page.select(
         "page_id", "url",
         (F.coalesce("n_sections", F.lit(0)) + F.coalesce("n_headless", F.lit(0))).cast("long").alias("sections"),
         F.coalesce("n_comments", F.lit(0)).cast("long").alias("commentaries"),
         F.coalesce("make_facts", F.lit(0)).cast("long").alias("make_facts"),
         F.coalesce("type_facts", F.lit(0)).cast("long").alias("type_facts"),
     )
+
+
+def extraction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run per page, with a grand total row."""
+    per_page = page_counts(Landing(spark, root).report_pages)
     total = per_page.agg(
         F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("string").alias("url"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("sections", "commentaries", "make_facts", "type_facts")]
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTS]
     )
     return per_page.unionByName(total)
 
 
+def regressions(fetches: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Counts that fell below ``ratio`` times the last one above zero of the same ``url``.
+
+    ``fetches`` has ``page_id``, ``url``, ``run_id``, ``fetched_at`` and the ``COUNTS``. A page fetched very often is not looked
+    through in one task: each month of its fetches is, and takes over what the months before it ended with.
+    """
+    order = F.struct("fetched_at", "page_id")
+    counted = fetches.withColumn("month", F.trunc("fetched_at", "month")).select(
+        "page_id", "url", "run_id", "fetched_at", "month",
+        F.explode(F.create_map(*(x for c in COUNTS for x in (F.lit(c), F.col(c))))).alias("what", "found"))
+    known = F.when(F.col("found") > 0, F.struct(F.col("found").alias("baseline"), F.col("page_id").alias("baseline_page_id")))
+    earlier = Window.partitionBy("url", "what").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = counted.groupBy("url", "what", "month").agg(F.max_by(known, F.when(known.isNotNull(), order)).alias("at_end"))
+    months = months.withColumn("carried", F.last("at_end", ignorenulls=True).over(earlier)).drop("at_end")
+    in_month = Window.partitionBy("url", "what", "month").orderBy("fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    compared = counted.withColumn("last", F.last(known, ignorenulls=True).over(in_month)).join(months, ["url", "what", "month"])
+    return compared.withColumn("last", F.coalesce("last", "carried")).where(F.col("found") < ratio * F.col("last.baseline")).select(
+        "page_id", "what", "url", "run_id", "fetched_at", "found", "last.*")
+
+
+def page_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches of report pages from which far less was read than from the same page before."""
+    pages = Landing(spark, root).report_pages
+    fetches = pages.select("page_id", "url", "run_id", "fetched_at").dropDuplicates(["page_id"])
+    counts = page_counts(pages).drop("url")
+    return regressions(fetches.join(counts, "page_id", "left").fillna(0, list(COUNTS)))
+
+
 def load_report_pages(spark: SparkSession, root: str) -> DataFrame:
     return R.load_report_pages(Landing(spark, root).report_pages).pages

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesgrid.functions.numbers import lenient_int
+from salesgrid.functions.text import strip
 from salesgrid.operators import quality as Q
 from salesgrid.operators import reports as R
 from salesgrid.operators import stores
+from salesgrid.operators.files import with_roles
 from salesgrid.operators.merge import upsert
 from salesgrid.operators.regions import merge_region_sales
 from salesgrid.plans.articles import ArticleWork
@@ -164,3 +167,87 @@ def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
         "chart_total": upsert(charts, ["year", "month"], ["units"], ["fetched_at", "page_id"]),
         "region_total": total(merge_region_sales(ArticleWork(spark, root).region_facts), "state_abbrev", "TOTAL"),
     })
+
+
+NO_MAKE = ("", "total", "grand total")
+
+
+def article_makes(grids: DataFrame) -> DataFrame:
+    """Units by make from dated article grids that have a make and a units column: ``article_units`` and ``article_url``.
+
+    A make that a grid lists more than once is added up. Of several grids of a month, the last one with the make counts:
+    by publication, article, place of the image (HTML tables last) and table.
+    """
+    grids = with_roles(grids, F.col("headers")).where("make_col is not null and units_col is not null")
+    rows = grids.withColumn("row", F.explode("rows"))
+    rows = rows.withColumns({"make": F.lower(strip(F.get("row", F.col("make_col")))), "units": lenient_int(F.get("row", F.col("units_col")))})
+    place = ["published_date", "article_url", "image_order", "table_index", "source_id"]
+    listed = rows.where(F.col("units").isNotNull() & ~F.col("make").isin(*NO_MAKE)).withColumn(
+        "image_order", F.coalesce("image_order", F.lit(2**31 - 1)))
+    in_grid = listed.groupBy(*KEY, "grid_source", *place).agg(F.sum("units").alias("article_units"))
+    return upsert(in_grid, KEY, ["article_units", "article_url"], [*place, "grid_source"])
+
+
+def article_make_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Make sales as news articles state them, beside those of the report pages."""
+    reported = trends(_facts(spark, root)).select(*KEY, F.col("units_sold").alias("report_units"))
+    return article_makes(ArticleWork(spark, root).dated).join(reported, KEY, "left").withColumn(
+        "diff", F.col("article_units") - F.col("report_units"))
+
+
+def best_of(sources: dict[str, DataFrame]) -> DataFrame:
+    """One figure for each month and make from ``sources`` (``year``, ``month``, ``make``, ``units_sold``), the best source first.
+
+    Makes are compared in lower case without surrounding space; totals and other makes are left out. ``source`` names where the
+    figure is from, and ``sources`` counts those that have one.
+    """
+    stacked = None
+    for rank, (name, rows) in enumerate(sources.items()):
+        named = rows.select("year", "month", F.lower(strip("make")).alias("make"), "units_sold", F.lit(rank).alias("rank"), F.lit(name).alias("source"))
+        stacked = named if stacked is None else stacked.unionByName(named)
+    known = stacked.where(F.col("units_sold").isNotNull() & F.col("month").between(1, 12) & ~F.col("make").isin(*NO_MAKE, "others"))
+    best = F.min_by(F.struct("units_sold", "source"), "rank").alias("best")
+    return known.groupBy(*KEY).agg(best, F.count_distinct("rank").cast("int").alias("sources")).select(*KEY, "best.*", "sources")
+
+
+def complete_make_sales(spark: SparkSession, root: str) -> DataFrame:
+    """One series of make sales from report pages, the stored table and news articles together."""
+    stored = Landing(spark, root).stored_make_sales.where("units_sold is not null").withColumn("make", F.lower(strip("make")))
+    return best_of({
+        "reports": trends(_facts(spark, root)),
+        "stored": upsert(stored, KEY, ["units_sold"], ["stored_id"]),
+        "articles": article_makes(ArticleWork(spark, root).dated).withColumnRenamed("article_units", "units_sold"),
+    })
+
+
+def totals_by_period(monthly: DataFrame) -> DataFrame:
+    """Quarters and years of ``monthly`` (``series``, ``name``, ``year``, ``month``, ``units_sold``), with the change to a year before.
+
+    A period is complete with all its months; only complete ones are compared.
+    """
+    day = F.make_date("year", "month", F.lit(1))
+    grains = F.explode(F.array(*(F.struct(F.lit(g).alias("grain"), F.trunc(day, g).alias("period_start"), F.lit(n).alias("whole")) for g, n in [("quarter", 3), ("year", 12)])))
+    months = monthly.where(F.col("month").between(1, 12) & F.col("units_sold").isNotNull()).select("series", "name", "month", "units_sold", grains.alias("g"))
+    key = ["series", "name", "grain", "period_start"]
+    periods = months.select("series", "name", "month", "units_sold", "g.*").groupBy(*key).agg(
+        F.sum("units_sold").alias("units_sold"), F.count_distinct("month").cast("int").alias("months"), F.first("whole").alias("whole"),
+    ).withColumn("complete", F.col("months") == F.col("whole")).drop("whole")
+    year_ago = periods.where("complete and units_sold > 0").select(
+        "series", "name", "grain", F.add_months("period_start", 12).alias("period_start"), F.col("units_sold").alias("before"))
+    change = F.when(F.col("complete"), 100 * (F.col("units_sold") - F.col("before")) / F.col("before"))
+    return periods.join(year_ago, key, "left").withColumn("yoy_pct", change).drop("before")
+
+
+def period_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly and yearly sales by make, vehicle type and region."""
+    docs = R.ReportDocs(Landing(spark, root).report_pages)
+    series = {
+        "make": (trends(R.make_facts_rows(docs)), "make"),
+        "type": (stores.merge_type_sales(R.type_facts_rows(docs)), "vehicle_type"),
+        "region": (merge_region_sales(ArticleWork(spark, root).region_facts), "state"),
+    }
+    monthly = None
+    for kind, (rows, name) in series.items():
+        named = rows.select(F.lit(kind).alias("series"), F.col(name).alias("name"), "year", "month", F.col("units_sold").cast("long").alias("units_sold"))
+        monthly = named if monthly is None else monthly.unionByName(named)
+    return totals_by_period(monthly)

@@ -34,15 +34,15 @@ HISTORICAL_YEARS = list(range(2005, 2019))
 
 # ---------------------------------------------------------------- incremental report ingest
 
-def decide_runs(report_pages: DataFrame, run_events: DataFrame, skip_unchanged: bool = True) -> DataFrame:
+def decide_runs(
+    report_pages: DataFrame, run_events: DataFrame, skip_unchanged: bool = True, loaded: DataFrame | None = None
+) -> DataFrame:
     """Each run of ``report_pages`` with its ``first_fetch``, ``content_hash`` and whether it is ``skipped``.
 
-    A run is skipped when its batch equals the last recorded one. Runs are ordered by
-    their earliest fetch. The hash in force before a run is the most recent of: the
-    previous run's batch fingerprint (a processed run records it; a skipped run had the
-    same one), and the hash of a completed ``reports`` run in the ledger that finished
-    before this run started. That makes each decision a comparison with the preceding
-    event, with no sequential loop.
+    A run is skipped when its batch equals the last one recorded before its earliest fetch: by a run of these pages
+    or of ``loaded`` (``run_id``, ``started_at``, ``content_hash``), at its own earliest fetch, or by a completed ``reports``
+    run of the ledger, when it completed. A skipped run had the same hash, so each decision is a comparison with the
+    moment before it, with no sequential loop. Of several hashes at one moment, that of the highest run counts.
     """
     pages = report_pages.filter(F.col("html").isNotNull())
     starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
@@ -50,15 +50,17 @@ def decide_runs(report_pages: DataFrame, run_events: DataFrame, skip_unchanged:
     if not skip_unchanged:
         return runs.withColumn("skipped", F.lit(False))
     runs = cut_lineage(runs)
-    ledger = Ru.run_ledger(run_events).filter(
-        (F.col("source") == "reports") & (F.col("status") == "completed") & F.col("content_hash").isNotNull())
-    events = runs.select(F.col("first_fetch").alias("t"), F.lit(1).alias("kind"), "run_id", "content_hash").unionByName(
-        ledger.select(F.col("completed_at").alias("t"), F.lit(0).alias("kind"), "run_id", "content_hash"))
-    ordered = global_sequence(events.filter(F.col("t").isNotNull()), ["t", "kind", "run_id"], "_seq")
-    prev = ordered.select((F.col("_seq") + 1).alias("_seq"), F.col("content_hash").alias("prev_hash"))
-    decided = ordered.filter(F.col("kind") == 1).join(prev, "_seq", "left").select(
-        "run_id", (F.col("prev_hash") == F.col("content_hash")).alias("skipped"))
-    return runs.join(decided, "run_id", "left").withColumn("skipped", F.coalesce("skipped", F.lit(False)))
+    ledger = Ru.run_ledger(run_events).filter((F.col("source") == "reports") & (F.col("status") == "completed"))
+    events = runs.select(F.col("first_fetch").alias("t"), "run_id", "content_hash").unionByName(
+        ledger.select(F.col("completed_at").alias("t"), "run_id", "content_hash"))
+    if loaded is not None:
+        events = events.unionByName(loaded.select(F.col("started_at").alias("t"), "run_id", "content_hash"))
+    moments = events.where("t is not null and content_hash is not null").groupBy("t").agg(F.max_by("content_hash", "run_id").alias("hash"))
+    ordered = global_sequence(moments, ["t"], "_seq")
+    before = ordered.select((F.col("_seq") + 1).alias("_seq"), F.col("hash").alias("_hash_before"))
+    decided = runs.join(ordered.join(before, "_seq").select(F.col("t").alias("first_fetch"), "_hash_before"), "first_fetch", "left")
+    skipped = F.coalesce(F.col("_hash_before") == F.col("content_hash"), F.lit(False))
+    return decided.withColumn("skipped", skipped).drop("_hash_before")
 
 
 def without_skipped(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -89,10 +91,6 @@ class ReportIngest:
         )
 
 
-def ingest_report_pages(spark: SparkSession, root: str) -> DataFrame:
-    return ReportIngest(spark, root).make_sales.select(*stores.MAKE_SALES_COLUMNS)
-
-
 # ---------------------------------------------------------------- checks and coverage
 
 def _make_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -274,9 +272,11 @@ def export_datasets_all(spark: SparkSession, root: str) -> DataFrame:
     """All export datasets stacked as JSON rows: dataset, position and the record."""
     frames = []
     for name, df in export_datasets(spark, root, "all").items():
-        placed = global_sequence(df, EXPORT_ORDER[name], "_position")
         record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-        frames.append(placed.select(F.lit(name).alias("dataset"), F.col("_position").alias("position"), record.alias("record")))
+        flags = {f"_no_{c}": F.col(c).isNull() for c in EXPORT_ORDER[name]}
+        nulls_last = [column for c in EXPORT_ORDER[name] for column in (f"_no_{c}", c)]
+        placed = global_sequence(df.withColumn("_record", record).withColumns(flags), nulls_last, "_position")
+        frames.append(placed.select(F.lit(name).alias("dataset"), F.col("_position").alias("position"), F.col("_record").alias("record")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -94,7 +94,16 @@ STORED_MAKE_SALES = T.StructType([
     T.StructField("scrape_run_id", T.LongType()),
 ])
 
-SCHEMAS: dict[str, T.StructType] = {
+STORED_ARTICLES = (
+    "stored_article_id long, url string, slug string, title string, published_date date, year int, month int, "
+    "article_text string, is_sales_article boolean, scraped_at timestamp, scrape_run_id long"
+)
+STORED_PUBLICATIONS = (
+    "publication_id long, year int, month int, filename string, url string, file_hash string, file_size_bytes long, "
+    "downloaded_at timestamp, parsed boolean"
+)
+
+SCHEMAS: dict[str, T.StructType | str] = {
     "report_pages": REPORT_PAGES,
     "listing_pages": LISTING_PAGES,
     "article_pages": ARTICLE_PAGES,
@@ -104,6 +113,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "pdf_page_texts": PDF_PAGE_TEXTS,
     "run_events": RUN_EVENTS,
     "stored_make_sales": STORED_MAKE_SALES,
+    "stored_articles": STORED_ARTICLES,
+    "stored_publications": STORED_PUBLICATIONS,
 }
 
 
