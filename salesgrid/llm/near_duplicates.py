@@ -32,7 +32,7 @@ SLACK = 0.2
 #: Bins into which the shingles of a text are counted to bound how much two sets differ.
 BINS = 1024
 
-SIGNATURE = "row long, n_shingles long, node long, bands array<long>, bits array<long>"
+SIGNATURE = "row long, text_hash long, n_shingles long, node long, bands array<long>, bits array<long>"
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -74,7 +74,7 @@ def value_bits(values: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, length: int) -> DataFrame:
-    """Signatures of ``docs`` (``row``, ``text``), without bands where a text has no words."""
+    """Signatures of ``docs`` (``row``, ``text``, ``text_hash``), without bands where a text has no words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,8 +86,8 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
                 for longs in (band_hashes(values), value_bits(values)):
                     ends = np.concatenate([[0], np.cumsum(some)]) * longs.shape[1]
                     lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(longs.ravel())))
-                columns = [batch.column(0)[rows], pa.array(sizes), pa.array(set_names(sets, begin)), *lists]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "n_shingles", "node", "bands", "bits"])
+                columns = [batch.column(0)[rows], batch.column(2)[rows], pa.array(sizes), pa.array(set_names(sets, begin)), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "text_hash", "n_shingles", "node", "bands", "bits"])
 
     return docs.mapInArrow(sign, SIGNATURE)
 
@@ -211,7 +211,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
 def near_duplicates(
     docs: DataFrame, text: str = "text", row_id: str = "doc_id", length: int = 5, similarity: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """One row per document: its id, ``n_shingles``, ``component_id``, ``text_hash`` and whether it is ``kept``.
 
     Two documents are linked if their sets of ``length``-word shingles have a Jaccard similarity of at least
     ``similarity``. A component is named by its smallest id, and that document is kept. Words are what stands
@@ -219,7 +219,7 @@ def near_duplicates(
     without words are linked with nothing. Rows that share an id are judged each by its own text. Rows with a
     null id are linked with nothing and kept. An empty table gives an empty result.
     """
-    docs = docs.select(F.col(row_id).cast("long").alias("row"), F.col(text).alias("text"))
+    docs = docs.select(F.col(row_id).cast("long").alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     signed = written(signatures(docs, length), "signatures")
     worded = signed.where("n_shingles > 0 and row is not null")
     nodes = written(
@@ -245,7 +245,8 @@ def near_duplicates(
     named = written(at_home.join(names, "component").select("node", "component_id"), "named")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     return signed.drop("bands", "bits").join(named, "node", "left").select(
-        F.col("row").alias(row_id), "n_shingles", F.when(F.col("row").isNotNull(), F.coalesce(component, "row")).alias("component_id")
+        F.col("row").alias(row_id), "n_shingles", F.when(F.col("row").isNotNull(), F.coalesce(component, "row")).alias("component_id"),
+        "text_hash",
     ).withColumn("kept", F.coalesce(F.col(row_id) == F.col("component_id"), F.lit(True)))
 
 

@@ -102,7 +102,7 @@ def pack(
     """
     docs = docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     pieces = tokenized(docs, vocabulary, max(lengths)).withColumn("tokens", F.size("token_ids"))
-    pieces = written(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    pieces = written(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces", "zstd")
     blocks = -(-pieces.count() // block) or 1
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
