@@ -39,14 +39,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates.
+    """Keeps the first document of each group of near duplicates.
 
-    Rows are told apart by a number of their own, so of repeated rows one stays too, and rows that share an id but not
-    their text are judged each for itself. Texts that are null or have no words are duplicates of nothing and stay.
+    Rows are told apart by id and text. Of rows that repeat both, one stays; rows that share only their id are judged each
+    by its own text. Texts that are null or have no words are duplicates of nothing else.
     """
-    rows = written(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number")), "numbered")
-    dropped = written(near_duplicates(rows, row_id="number").where("not kept").select("number"), "dropped")
-    return rows.join(dropped, "number", "left_anti").select("row.*")
+    key = ["doc_id", "text_hash"]
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    dropped = written(near_duplicates(docs).where("not kept").select(*key).distinct(), "dropped")
+    repeated = rows.where("doc_id is not null").groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
+    repeated = written(repeated.join(dropped, key, "left_anti"), "repeated")
+    once = rows.join(dropped.union(repeated), key, "left_anti")
+    return once.unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key)).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
