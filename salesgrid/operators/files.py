@@ -52,6 +52,12 @@ def file_name_in(path: Column) -> Column:
     return percent_decode(F.substring_index(path, "/", -1))
 
 
+def media_type(name: Column) -> Column:
+    """The media type that a file name's suffix stands for."""
+    suffix = F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+    return F.coalesce(F.create_map(*[F.lit(x) for kv in MEDIA_TYPES.items() for x in kv])[suffix], F.lit(DEFAULT_MEDIA_TYPE))
+
+
 def file_names(binary_files: DataFrame) -> DataFrame:
     """The distinct names of all files, read from their paths alone."""
     return binary_files.select("path").distinct().select(file_name_in(F.col("path")).alias("filename")).distinct()
@@ -65,11 +71,7 @@ def file_manifest(binary_files: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("file_hash"),
         F.length("content").cast("long").alias("size_bytes"),
     )
-    suffix = F.lower(F.substring_index(F.col("filename"), ".", -1))
-    suffix = F.when(F.col("filename").contains("."), suffix)
-    media = F.coalesce(F.create_map(*[F.lit(x) for kv in MEDIA_TYPES.items() for x in kv])[suffix],
-                       F.lit(DEFAULT_MEDIA_TYPE))
-    return described.withColumn("media_type", media).dropDuplicates(["path", "modification_time", "file_hash"])
+    return described.withColumn("media_type", media_type(F.col("filename"))).dropDuplicates(["path", "modification_time", "file_hash"])
 
 
 def latest_file_hash(manifest: DataFrame) -> DataFrame:

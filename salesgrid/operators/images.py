@@ -6,6 +6,8 @@ name, the latest download of each file), and the function runs once per image in
 ``mapInPandas``: a failure, an empty file or a missing file affects that image only and
 becomes an ``error`` row. Answers are written out before they are used, because a
 retried task would otherwise ask the model again.
+
+Where answers are kept by the hash of an image, it is sent only once, under whatever addresses it is found.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesgrid.operators.files import file_manifest
+from salesgrid.operators.files import file_manifest, file_name_in, media_type
 
 IMAGES_DIR = "/landing/images/"
 ANSWER_SCHEMA = T.StructType([
@@ -29,6 +31,9 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+#: An answer kept by the bytes it was given for. Failed calls have an ``error`` and no ``reply``.
+REPLIES = "image_hash string, recorded_at timestamp, reply string, error string"
+
 Extractor = Callable[[bytes, str], str]
 
 
@@ -75,3 +80,34 @@ def ask_model(requests: DataFrame, extractor: Extractor = no_model) -> DataFrame
                                 "requested_at": stamps, "response": answers, "error": errors})
 
     return requests.mapInPandas(run, ANSWER_SCHEMA)
+
+
+def latest_images(image_files: DataFrame) -> DataFrame:
+    """Each image address with the hash of its latest download that isn't empty, if there is one."""
+    usable = F.length("content") > 0
+    order = F.when(usable, F.struct("downloaded_at", "image_file_id"))
+    return image_files.select("image_url", F.when(usable, F.sha2("content", 256)).alias("image_hash"), order.alias("order")).groupBy(
+        "image_url").agg(F.max_by("image_hash", "order").alias("image_hash"))
+
+
+def best_replies(replies: DataFrame) -> DataFrame:
+    """One answer per image: the latest that has text, else the latest failure."""
+    return replies.groupBy("image_hash").agg(F.max_by(
+        F.struct("recorded_at", "reply", "error"), F.struct(F.col("reply").isNotNull(), "recorded_at", "reply", "error")).alias("best")
+    ).select("image_hash", "best.*")
+
+
+def unanswered_images(image_files: DataFrame, images: DataFrame, replies: DataFrame) -> DataFrame:
+    """The content of each of ``images`` (``image_hash``) that has no answer yet; failed calls are tried again."""
+    answered = replies.where("reply is not null").select("image_hash")
+    wanted = images.where("image_hash is not null").select("image_hash").distinct().join(answered, "image_hash", "left_anti")
+    named = image_files.select(
+        F.sha2("content", 256).alias("image_hash"), media_type(file_name_in(F.col("image_url"))).alias("media_type"), "content")
+    return named.join(wanted, "image_hash", "left_semi").dropDuplicates(["image_hash"])
+
+
+def ask_by_hash(images: DataFrame, extractor: Extractor) -> DataFrame:
+    """An answer or error for each row of ``images`` (``image_hash``, ``media_type``, ``content``)."""
+    requests = images.select(F.col("image_hash").alias("image_url"), F.lit(None).cast("string").alias("article_url"), "media_type", "content")
+    return ask_model(requests, extractor).select(
+        F.col("image_url").alias("image_hash"), F.col("requested_at").alias("recorded_at"), F.col("response").alias("reply"), "error")

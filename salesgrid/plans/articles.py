@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from salesgrid.functions.grids import grid_to_json
 from salesgrid.functions.periods import reporting_period
 from salesgrid.functions.urls import file_name, resolve, sanitize_href, slug, snapshot_name
 from salesgrid.operators import articles as A
+from salesgrid.operators import images as I
 from salesgrid.operators import regions as G
+from salesgrid.operators.images import Extractor, no_model
 from salesgrid.operators.merge import keep_latest, upsert
 from salesgrid.operators.responses import response_grids as parse_response_grids
-from salesgrid.session import cut_lineage
+from salesgrid.session import cut_lineage, shared_dir, small_table
 from salesgrid.sources.landing import Landing
+from salesgrid.sources.store import read_written
 
 ARTICLE_COLUMNS = [
     "url", "slug", "title", "published_date", "year", "month", "article_text", "is_sales_article",
@@ -26,10 +30,14 @@ ARTICLE_COLUMNS = [
 class ArticleWork:
     """Shared article-side frames for one folder of landing tables."""
 
-    def __init__(self, spark: SparkSession, root: str, article_pages: DataFrame | None = None, max_pages: int = 5):
+    def __init__(
+        self, spark: SparkSession, root: str, article_pages: DataFrame | None = None, max_pages: int = 5,
+        image_responses: DataFrame | None = None,
+    ):
         self.max_pages = max_pages
         self.landing = Landing(spark, root)
         self.article_pages = self.landing.article_pages if article_pages is None else article_pages
+        self.image_responses = self.landing.image_responses if image_responses is None else image_responses
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -58,7 +66,7 @@ class ArticleWork:
 
     @cached_property
     def responses(self) -> DataFrame:
-        grids = parse_response_grids(self.landing.image_responses).dropDuplicates(["response_id", "table_index"])
+        grids = parse_response_grids(self.image_responses).dropDuplicates(["response_id", "table_index"])
         # Answers name images with raw white space; article pages give them percent-encoded.
         return grids.withColumn("image_key", sanitize_href(F.col("image_url")))
 
@@ -295,3 +303,31 @@ def image_model_extraction(spark: SparkSession, root: str, extractor=None, out_d
     target = os.path.join(out_dir or shared_dir(spark, f"image-answers-{uuid.uuid4().hex}"), "answers")
     answers.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def image_answers(
+    spark: SparkSession, root: str, extractor: Extractor = no_model, answers_dir: str | None = None, portions: int = 16
+) -> DataFrame:
+    """The best answer of the image-reading model for each content image of the fetched articles.
+
+    Answers come from ``recorded_replies`` and from ``answers_dir``, which keeps those of earlier calls. Only images without
+    one are sent to ``extractor``, in ``portions`` that are each stored at once: after an interruption, at most the images of
+    one portion are sent again. Images that were never downloaded, or only as empty files, have neither answer nor hash.
+    """
+    answers_dir = answers_dir or shared_dir(spark, f"image-answers-{uuid.uuid4().hex}")
+    work = ArticleWork(spark, root)
+    firsts = work.images.groupBy("image_url").agg(
+        F.min_by("url", F.struct("fetched_at", "article_page_id", "image_order")).alias("article_url"))
+    images = cut_lineage(firsts.join(I.latest_images(work.landing.image_files), "image_url", "left"))
+
+    def replies() -> DataFrame:
+        recorded = work.landing.recorded_replies.select("image_hash", "recorded_at", "reply", "error")
+        return recorded.unionByName(read_written(spark, answers_dir, I.REPLIES))
+
+    if extractor is not no_model:
+        waiting = small_table(I.unanswered_images(work.landing.image_files, images, replies()))
+        for portion in range(portions):
+            part = waiting.where(F.pmod(F.xxhash64("image_hash"), F.lit(portions)) == portion)
+            I.ask_by_hash(part, extractor).write.mode("append").parquet(answers_dir)
+    return images.join(I.best_replies(replies()), "image_hash", "left").select(
+        "image_url", "article_url", "image_hash", "recorded_at", "reply", "error")

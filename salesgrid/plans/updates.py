@@ -23,7 +23,7 @@ from salesgrid.operators import stores
 from salesgrid.operators.sequence import global_sequence
 from salesgrid.plans.articles import ArticleWork
 from salesgrid.plans.files import PublicationLoad
-from salesgrid.session import cut_lineage, shared_dir
+from salesgrid.session import cut_lineage, shared_dir, small_table
 from salesgrid.sources.landing import Landing
 
 REPORT_BASE = "https://flash.autostat-sample.test/en/statistics/flash-sales/new-vehicle-sales-by-month"
@@ -34,19 +34,23 @@ HISTORICAL_YEARS = list(range(2005, 2019))
 
 # ---------------------------------------------------------------- incremental report ingest
 
+def hashed_runs(report_pages: DataFrame) -> DataFrame:
+    """Each run of ``report_pages`` with its ``first_fetch``, ``content_hash`` and number of ``pages``."""
+    pages = report_pages.filter(F.col("html").isNotNull())
+    starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    return starts.join(Ru.batch_fingerprint(pages), "run_id")
+
+
 def decide_runs(
-    report_pages: DataFrame, run_events: DataFrame, skip_unchanged: bool = True, loaded: DataFrame | None = None
+    runs: DataFrame, run_events: DataFrame, skip_unchanged: bool = True, loaded: DataFrame | None = None
 ) -> DataFrame:
-    """Each run of ``report_pages`` with its ``first_fetch``, ``content_hash`` and whether it is ``skipped``.
+    """``runs``, as ``hashed_runs`` gives them, with whether each is ``skipped``.
 
-    A run is skipped when its batch equals the last one recorded before its earliest fetch: by a run of these pages
+    A run is skipped when its batch equals the last one recorded before its earliest fetch: by another of these runs
     or of ``loaded`` (``run_id``, ``started_at``, ``content_hash``), at its own earliest fetch, or by a completed ``reports``
     run of the ledger, when it completed. A skipped run had the same hash, so each decision is a comparison with the
     moment before it, with no sequential loop. Of several hashes at one moment, that of the highest run counts.
     """
-    pages = report_pages.filter(F.col("html").isNotNull())
-    starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
-    runs = starts.join(Ru.batch_fingerprint(pages), "run_id")
     if not skip_unchanged:
         return runs.withColumn("skipped", F.lit(False))
     runs = cut_lineage(runs)
@@ -73,7 +77,7 @@ class ReportIngest:
 
     def __init__(self, spark: SparkSession, root: str, skip_unchanged: bool = True):
         landing = Landing(spark, root)
-        self.runs = decide_runs(landing.report_pages, landing.run_events, skip_unchanged)
+        self.runs = decide_runs(hashed_runs(landing.report_pages), landing.run_events, skip_unchanged)
         self.docs = R.ReportDocs(without_skipped(landing.report_pages, self.runs))
         self.make_sales = stores.merge_make_sales(R.make_facts_rows(self.docs))
         self.type_sales = stores.merge_type_sales(R.type_facts_rows(self.docs))
@@ -249,6 +253,15 @@ EXPORT_ORDER = {
 
 def export_datasets(spark: SparkSession, root: str, source: str = "all") -> dict[str, DataFrame]:
     """The export datasets picked by ``source``, each in its fixed order."""
+    return {name: in_export_order(name, rows) for name, rows in dataset_rows(spark, root, source).items()}
+
+
+def in_export_order(name: str, rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*(F.col(c).asc_nulls_last() for c in EXPORT_ORDER[name]))
+
+
+def dataset_rows(spark: SparkSession, root: str, source: str) -> dict[str, DataFrame]:
+    """The rows of the export datasets picked by ``source``, in no order yet."""
     t = StoredTables(spark, root)
     tables = t.tables()
     articles = tables["articles"].select(F.col("url").alias("article_url"), F.col("title").alias("article_title"))
@@ -265,13 +278,13 @@ def export_datasets(spark: SparkSession, root: str, source: str = "all") -> dict
             "headers", "rows", "method", "confidence",
         )
         out["region_sales"] = tables["region_sales"]
-    return {name: df.orderBy(*(F.col(c).asc_nulls_last() for c in EXPORT_ORDER[name])) for name, df in out.items()}
+    return out
 
 
 def export_datasets_all(spark: SparkSession, root: str) -> DataFrame:
     """All export datasets stacked as JSON rows: dataset, position and the record."""
     frames = []
-    for name, df in export_datasets(spark, root, "all").items():
+    for name, df in dataset_rows(spark, root, "all").items():
         record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
         flags = {f"_no_{c}": F.col(c).isNull() for c in EXPORT_ORDER[name]}
         nulls_last = [column for c in EXPORT_ORDER[name] for column in (f"_no_{c}", c)]
@@ -297,30 +310,24 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def _write_exports(spark: SparkSession, root: str, fmt: str, out_dir: str | None, stamp: str | None) -> DataFrame:
     """Writes each non-empty dataset as a folder NAME.fmt and reports row counts.
 
-    The parts of a folder are written in parallel and follow each other in the dataset's order by name.
+    A dataset is computed once, into a table that is then counted by its footers and sorted. The parts of a folder are written in parallel and follow each other in the dataset's order by name.
     """
     out_dir = out_dir or shared_dir(spark, f"exports-{uuid.uuid4().hex}")
     summary = []
-    for name, df in export_datasets(spark, root, "all").items():
-        if df.isEmpty():
+    for name, df in dataset_rows(spark, root, "all").items():
+        held = small_table(df)
+        rows = held.count()
+        if rows == 0:
             continue
         file_name = f"{name}_{stamp}.{fmt}" if stamp else f"{name}.{fmt}"
-        target = os.path.join(out_dir, file_name)
+        target, ordered = os.path.join(out_dir, file_name), in_export_order(name, held)
         if fmt == "csv":
-            _csv_ready(df).write.mode("errorifexists").option("header", True).option(
+            _csv_ready(ordered).write.mode("errorifexists").option("header", True).option(
                 "escape", '"').option("nullValue", "").option("emptyValue", '""').csv(target)
-            reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(target)
         else:
-            df.write.mode("errorifexists").option("ignoreNullFields", False).json(target)
-            reader = spark.read.json(target)
-        summary.append(reader.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("dataset"), F.lit(file_name).alias("file_name"), "row_count"))
-    if not summary:
-        return spark.createDataFrame([], "dataset string, file_name string, row_count bigint")
-    out = summary[0]
-    for other in summary[1:]:
-        out = out.unionByName(other)
-    return out
+            ordered.write.mode("errorifexists").option("ignoreNullFields", False).json(target)
+        summary.append((name, file_name, rows))
+    return spark.createDataFrame(summary, "dataset string, file_name string, row_count bigint")
 
 
 def export_csv(spark: SparkSession, root: str, out_dir: str | None = None, stamp: str | None = None) -> DataFrame:

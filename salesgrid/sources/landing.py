@@ -103,6 +103,9 @@ STORED_PUBLICATIONS = (
     "downloaded_at timestamp, parsed boolean"
 )
 
+IMAGE_FILES = "image_file_id long, image_url string, downloaded_at timestamp, content binary"
+RECORDED_REPLIES = "reply_id long, image_hash string, recorded_at timestamp, reply string, error string"
+
 SCHEMAS: dict[str, T.StructType | str] = {
     "report_pages": REPORT_PAGES,
     "listing_pages": LISTING_PAGES,
@@ -115,6 +118,8 @@ SCHEMAS: dict[str, T.StructType | str] = {
     "stored_make_sales": STORED_MAKE_SALES,
     "stored_articles": STORED_ARTICLES,
     "stored_publications": STORED_PUBLICATIONS,
+    "image_files": IMAGE_FILES,
+    "recorded_replies": RECORDED_REPLIES,
 }
 
 
