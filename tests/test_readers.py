@@ -1,8 +1,9 @@
 """Readers of single values, pages and answers on awkward input, made up for these tests."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from salesgrid.functions.html import flatten_html
+from salesgrid.functions.html import PASSED_ON, flatten_batches, flatten_html
 from salesgrid.functions.text import nfkc
 from salesgrid.functions.urls import resolve
 from salesgrid.operators.responses import response_grids
@@ -35,3 +36,12 @@ def test_links_that_cannot_be_resolved_are_null(spark):
 def test_compatibility_forms(spark):
     df = spark.createDataFrame([("１２",), ("⑫",), ("²",), (None,)], "t string")
     assert [r[0] for r in df.select(nfkc(F.col("t"))).collect()] == ["12", "12", "2", None]
+
+
+def test_documents_are_passed_on_while_pages_are_parsed():
+    pages = [None if i == 7 else "<p>a</p>" * 20000 for i in range(30)]
+    batch = pa.RecordBatch.from_pydict({"id": range(30), "html": pages})
+    parsed = list(flatten_batches("html")([batch]))
+    assert [i for part in parsed for i in part.column("id").to_pylist()] == list(range(30))
+    assert [i for part in parsed for i, doc in zip(part.column("id"), part.column("doc")) if not doc.is_valid] == [pa.scalar(7)]
+    assert max(part.column("doc").nbytes for part in parsed) < 2 * PASSED_ON
