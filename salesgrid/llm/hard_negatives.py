@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesgrid.llm.nearest import usable
-from salesgrid.llm.tables import written
+from salesgrid.llm.tables import LARGE_ROWS, written
 
 #: Points below which a node isn't split, and nodes that are opened at a time.
 LEAF, OPENED = 16, 32
@@ -177,7 +177,7 @@ def search(trees: DataFrame, wanted: DataFrame, k: int, same_label: bool, block:
     """
     # The windows of an anchor lie side by side, so one descent serves them all.
     wanted = wanted.repartition("anchor_id").sortWithinPartitions("anchor_id")
-    asked = written(blocks(wanted, block, "asked"), "asked").withColumn("number", F.monotonically_increasing_id())
+    asked = written(blocks(wanted, block, "asked"), "asked", **LARGE_ROWS).withColumn("number", F.monotonically_increasing_id())
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple[Arrays, list]] = {}
@@ -243,7 +243,7 @@ def hard_negatives(
     # Many small partitions would make many small trees.
     vectors = usable_rows(vectors)
     parts = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // rows))
-    trees = written(blocks(vectors.coalesce(parts), rows, "trees", forest), "trees")
+    trees = written(blocks(vectors.coalesce(parts), rows, "trees", forest), "trees", **LARGE_ROWS)
 
     anchors = written(
         usable_rows(anchors).groupBy(F.col("id").alias("anchor_id")).agg(F.min(F.struct("label", "vector")).alias("row"))

@@ -17,14 +17,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return shared_dir(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+#: For rows of megabytes. By default a hundred of them are held before their size is looked at, by writers and so by readers.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
+
+def written(df: DataFrame, name: str, compression: str = "snappy", **options: str) -> DataFrame:
     """``df`` as a Parquet table in the shared folder.
 
     The table cuts the lineage, survives lost executors, and tells the optimizer its true size, so that
     a later join broadcasts it only when it is small.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
