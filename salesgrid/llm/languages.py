@@ -165,7 +165,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         return pa.StructArray.from_arrays([langs, pa.array(chances.max(axis=1))], ["lang", "score"])
 
     lettered = has_letter(F.col(text))
-    return docs.withColumn("_told", tell(F.col(text))).withColumns({
+    # Spark would tell every text once more, by a second Python worker for each task, for a filter on the new columns.
+    return docs.withColumn("_told", tell.asNondeterministic()(F.col(text))).withColumns({
         "lang_pred": F.when(lettered, F.col("_told.lang")).otherwise("und"),
         "score": F.when(lettered, F.col("_told.score")).otherwise(0.0),
         "rejected": ~lettered | (F.col("_told.score") < model.least),

@@ -118,7 +118,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", row_id: str = "doc_
     # What recurs grows with the corpus, so it is merged with the texts at every size and never broadcast.
     joined = rows.join(repeated.hint("merge"), same_place, "left")
     whole = F.col("row").getField(text)
-    joined = joined.withColumn("rest", cut(whole, F.col("repeated")))
+    # Spark would cut every text once more, by a second Python worker for each task, for a filter on the new columns.
+    joined = joined.withColumn("rest", cut.asNondeterministic()(whole, F.col("repeated")))
     return joined.select(
         *(F.col("row").getField(c).alias(c) for c in docs.columns if c not in (text, "lines_removed")),
         F.when(F.col("repeated").isNull(), whole).otherwise(F.col("rest.text")).alias(text),

@@ -34,6 +34,13 @@ def test_documents_without_letters_go(spark, tmp_path):
     assert kept.columns == docs.columns and kept.count() == 30
 
 
+def test_each_text_goes_through_python_once(spark, tmp_path, capsys):
+    docs = documents(spark, ["plain words of one language"] * 30)
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages):
+        stage(spark, docs, str(tmp_path)).explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_rows_clashing_names_and_no_rows(spark, tmp_path):
     spark.createDataFrame([(1, "a passage of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     texts = [(1, "one text that came twice, word for word"), (1, "one text that came twice, word for word"), (1, "a different text under the same id"), (None, None)]
